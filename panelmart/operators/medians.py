@@ -65,16 +65,24 @@ def order_statistics(
     ranks: Mapping[str, RankRule],
     levels: int = 1,
     buckets: int = 4096,
+    reuse_input: bool = True,
 ) -> DataFrame:
     """Exact order statistics per group: ``keys..., n, <name>...`` for each rank rule.
 
     ``ranks`` maps an output name to a rule giving a 1-based rank from the group size ``n``.
     Rows whose value is NULL or NaN must be removed by the caller. Groups without rows are
     absent.
+
+    The input is scanned once per pass. With ``reuse_input`` and a checkpoint folder set on
+    the session, the narrow ``(keys, value)`` projection is checkpointed first, so the passes
+    rescan those files instead of recomputing the input's plan; the checkpoint also cuts the
+    lineage.
     """
     keys = list(keys)
     gkeys = [*keys, "_t"]
     base = df.select(*keys, F.col(value).cast("double").alias("_v"))
+    if reuse_input and df.sparkSession.sparkContext.getCheckpointDir():
+        base = base.checkpoint(eager=True)
 
     hist = base.groupBy(*keys, _log_bucket(F.col("_v")).alias("_b")).agg(
         F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
