@@ -41,7 +41,7 @@ def select_area(
     raise ValueError(f"unknown mode {mode!r}; use 'filter' or 'flag'")
 
 
-def county_labels(df: DataFrame, lookup: DataFrame, suffix: str = " County") -> DataFrame:
+def enrich_counties(df: DataFrame, lookup: DataFrame, suffix: str = " County") -> DataFrame:
     """Adds ``county_label`` and ``is_core_county`` from a county lookup.
 
     The label is the lookup's when the county is listed, else the name with every ``suffix``
@@ -61,7 +61,7 @@ def latest_growth_by_zip(growth: DataFrame, lookup: DataFrame) -> DataFrame:
     """Map table: each focus-metro zip's value, growth and county label in the latest focus month."""
     focus = growth.where(F.col("is_focus_metro"))
     latest = latest_period(focus.select("zip_code", "county", "month", "value", "yoy_growth"))
-    labelled = county_labels(latest, lookup)
+    labelled = enrich_counties(latest, lookup)
     return labelled.select("zip_code", "month", "county", "county_label", "value", "yoy_growth")
 
 

@@ -157,17 +157,23 @@ def group_medians(
     count_name: str | None = None,
     accuracy: int = 10000,
 ) -> DataFrame:
-    """Median of ``value`` per group, ``approx`` (sketch) or ``exact`` (lower median)."""
+    """Median of ``value`` per group.
+
+    ``approx``: the sketch, within ``1 / accuracy`` in rank. ``exact`` (or ``discrete``): the
+    lower median, a value of the group. ``interpolated``: the mean of the two middle values
+    for an even count.
+    """
     keys = list(keys)
     if method == "approx":
         aggs = [approx_median(value, accuracy).alias(name)]
         if count_name:
             aggs.append(F.count(F.lit(1)).alias(count_name))
         return df.groupBy(*keys).agg(*aggs)
-    if method == "exact":
-        out = exact_lower_median(df, keys, value, name)
+    if method in ("exact", "discrete", "interpolated"):
+        pick = exact_interpolated_median if method == "interpolated" else exact_lower_median
+        out = pick(df, keys, value, name)
         cols = [*keys, name]
         if count_name:
             cols.append(F.col("n").alias(count_name))
         return out.select(*cols)
-    raise ValueError(f"unknown median method {method!r}; use 'approx' or 'exact'")
+    raise ValueError(f"unknown median method {method!r}; use approx, exact, discrete or interpolated")

@@ -35,6 +35,25 @@ def stack_expr(
     return f"stack({len(months)}, {pairs}) AS ({quote(month_name)}, {quote(value_name)})"
 
 
+_BIGINT_IDS = {"region_id", "size_rank"}
+
+
+def typed_columns(names: Sequence[str], months: Sequence[tuple[str, dt.date]] = ()) -> list[str]:
+    """SQL projections that declare types instead of trusting the file: ``region_id`` and
+    ``size_rank`` as BIGINT, other identifiers as text, month cells as DOUBLE."""
+    month_names = {n for n, _ in months}
+    out = []
+    for name in names:
+        if name in month_names:
+            kind = "DOUBLE"
+        elif name in _BIGINT_IDS:
+            kind = "BIGINT"
+        else:
+            kind = "STRING"
+        out.append(f"CAST({quote(name)} AS {kind}) AS {quote(name)}")
+    return out
+
+
 def unpivot_periods(
     wide: DataFrame,
     id_cols: Sequence[str],
@@ -64,7 +83,7 @@ def zip_panel(wide: DataFrame, dedupe: bool = True) -> DataFrame:
     """
     months = month_columns(wide.columns, ID_COLUMNS, "zip table")
     slim = wide.selectExpr(
-        "region_id", "region_name", "state", "metro", "county_name", *[quote(n) for n, _ in months]
+        *typed_columns(["region_id", "region_name", "state", "metro", "county_name", *[n for n, _ in months]], months)
     )
     long = unpivot_periods(
         dedupe_regions(slim) if dedupe else slim,
@@ -90,7 +109,7 @@ def metro_panel(wide: DataFrame, measure: str) -> DataFrame:
     """
     months = month_columns(wide.columns, ID_COLUMNS, measure)
     slim = wide.selectExpr(
-        "region_id", "region_name", "region_type", "state_name", *[quote(n) for n, _ in months]
+        *typed_columns(["region_id", "region_name", "region_type", "state_name", *[n for n, _ in months]], months)
     )
     long = unpivot_periods(
         dedupe_regions(slim), ["region_name", "region_type", "state_name"], "value", months=months
@@ -120,7 +139,7 @@ def period_unpivot(tables: Mapping[str, DataFrame]) -> DataFrame:
     frames = []
     for name, wide in tables.items():
         months = month_columns(wide.columns, ID_COLUMNS, name)
-        slim = wide.selectExpr("region_id", "region_name", *[quote(n) for n, _ in months])
+        slim = wide.selectExpr(*typed_columns(["region_id", "region_name", *[n for n, _ in months]], months))
         long = unpivot_periods(
             dedupe_regions(slim), ["region_id", "region_name"], "value", months=months
         )
@@ -170,7 +189,7 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         months = month_columns(wide.columns, ID_COLUMNS, name)
         n_months = len(months)
         cells = ", ".join(quote(n) for n, _ in months)
-        slim = dedupe_regions(wide.selectExpr("region_id", *[quote(n) for n, _ in months]))
+        slim = dedupe_regions(wide.selectExpr(*typed_columns(["region_id", *[n for n, _ in months]], months)))
         per_row = slim.selectExpr(
             "region_id",
             f"size(filter(array({cells}), x -> x IS NULL OR isnan(x))) AS empty_cells",

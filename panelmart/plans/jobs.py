@@ -302,7 +302,7 @@ def county_enrichment(
     """Focus-state extract rows with county label and core-county flag, exported as CSV."""
     root = out_root(spark, source_dir, out_dir)
     extract = focus_state_rows(growth_of(spark, source_dir, cfg))
-    enriched = ins.county_labels(extract, read_table(spark, source_dir, COUNTY_TABLE))
+    enriched = ins.enrich_counties(extract, read_table(spark, source_dir, COUNTY_TABLE))
     path = join(root, "extracts", "enriched")
     ex.export_csv(enriched, path, ["zip_code", "month"])
     return spark.read.schema(enriched.schema).options(header="true", escape='"').csv(path)

@@ -26,7 +26,7 @@ from panelmart.operators import quality as qa
 from panelmart.operators import reshape as rs
 from panelmart.operators import spread as sp
 from panelmart.operators.staging import stage
-from panelmart.plans.inputs import focus_state_rows, metro_long_of, staged_of, zip_wide
+from panelmart.plans.inputs import focus_state_rows, staged_of, zip_wide
 from panelmart.sources import extracts as ex
 from panelmart.sources.tables import join, materialize
 from panelmart.sources.wide import COUNTY_TABLE, CUTS_TABLE, LIST_TABLE, SALE_TABLE, read_table
@@ -72,9 +72,15 @@ def build_marts_and_extracts(
     staged: DataFrame | None = None,
     metro_long: DataFrame | None = None,
 ) -> BuiltMarts:
-    """Write the growth, benchmark and spread marts, then their three CSV extracts."""
-    staged = staged if staged is not None else staged_of(spark, source_dir, cfg)
-    metro_long = metro_long if metro_long is not None else metro_long_of(spark, source_dir)
+    """Write the growth, benchmark and spread marts, then their three CSV extracts.
+
+    Without a staged panel or metro table given, the long panels are ingested and stored
+    first, so the raw wide files are parsed once and every mart scans the stored panel.
+    """
+    if staged is None or metro_long is None:
+        panel, stored_metro = ingest_panels(spark, source_dir, root)
+        staged = staged if staged is not None else stage(panel, cfg)
+        metro_long = metro_long if metro_long is not None else stored_metro
     growth = materialize(gr.growth_mart(staged, cfg), join(root, "marts", "zip_growth"))
     benchmark = materialize(bm.benchmark_mart(staged, cfg), join(root, "marts", "benchmark"))
     spread = materialize(
@@ -110,7 +116,7 @@ def validate(
     ex.export_csv(swings, swings_path, ["zip_code", "month"])
     swings_back = spark.read.schema(swings.schema).options(header="true", escape='"').csv(swings_path)
 
-    enriched = ins.county_labels(extract, read_table(spark, source_dir, COUNTY_TABLE))
+    enriched = ins.enrich_counties(extract, read_table(spark, source_dir, COUNTY_TABLE))
     enriched_path = join(root, "extracts", "enriched")
     ex.export_csv(enriched, enriched_path, ["zip_code", "month"])
     enriched_back = spark.read.schema(enriched.schema).options(header="true", escape='"').csv(enriched_path)

@@ -187,7 +187,7 @@ def test_county_labels(spark):
         [("1", "Saint Kestrel County"), ("2", "Elm County County"), ("3", None), ("4", "Marsh Parish")],
         "zip_code string, county string",
     )
-    got = by(ins.county_labels(rows, lookup), "zip_code")
+    got = by(ins.enrich_counties(rows, lookup), "zip_code")
     assert (got[("1",)].county_label, got[("1",)].is_core_county) == ("St. Kestrel", True)
     assert got[("2",)].county_label == "Elm"
     assert (got[("3",)].county_label, got[("3",)].is_core_county) == (None, False)
