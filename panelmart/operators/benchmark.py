@@ -45,7 +45,8 @@ def cohort_medians(staged: DataFrame, method: str = "approx", accuracy: int = 10
         )
     )
     tagged = staged.select("month", "value", F.explode(tags).alias("cohort"))
-    med = exact_lower_median(tagged, ["month", "cohort"], "value", "median")
+    # Groups are months times three cohorts: a bound that does not grow with the data.
+    med = exact_lower_median(tagged, ["month", "cohort"], "value", "median", few_groups=True)
     return med.groupBy("month").agg(
         *[F.max(F.when(F.col("cohort") == F.lit(c), F.col("median"))).alias(c) for c in COHORTS]
     )

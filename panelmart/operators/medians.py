@@ -9,9 +9,9 @@ distinct value of a group in one hash map on one task, so one hot group (all zip
 or a metro holding a third of the rows) would land on a single executor. Here each pass only
 counts rows per (group, bucket), which map-side aggregation shrinks before the shuffle:
 
-1. bucket every value on a fixed logarithmic grid (about 1% wide), count rows per bucket and
-   keep the one bucket per group that holds the wanted rank;
-2. re-bucket only the rows inside that bucket on a linear grid of ``buckets`` cells between its
+1. bucket every value on a fixed logarithmic grid, count rows per bucket and keep the one
+   bucket per group that holds the wanted rank;
+2. while that bucket is still large, re-bucket only its rows on a linear grid between its
    smallest and largest value, again keeping the bucket holding the rank;
 3. rank the few rows left in the final bucket and take the wanted one.
 
@@ -21,6 +21,7 @@ their order inside it. The answer is exact and does not depend on partitioning o
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,10 +40,10 @@ def upper_rank(n: Column) -> Column:
     return F.floor(n / F.lit(2)) + F.lit(1)
 
 
-def _log_bucket(v: Column) -> Column:
-    """Monotone bucket on a logarithmic grid of 64 cells per power of two, for any finite sign."""
+def _log_bucket(v: Column, cells_per_octave: int) -> Column:
+    """Monotone bucket on a logarithmic grid (``cells_per_octave`` cells per power of two)."""
     mag = F.least(F.greatest(F.log2(F.abs(v)), F.lit(-1100.0)), F.lit(1100.0))
-    cell = F.floor(mag * F.lit(64.0)) + F.lit(80000)
+    cell = F.floor(mag * F.lit(float(cells_per_octave))) + F.lit(1100 * cells_per_octave + 1)
     return F.when(v > 0, cell).when(v < 0, -cell).otherwise(F.lit(0).cast("bigint"))
 
 
@@ -54,18 +55,63 @@ def _keep_target_bucket(hist: DataFrame, gkeys: list[str]) -> DataFrame:
     ranked = hist.withColumn("_cum", F.col("_below0") + F.sum("_c").over(w))
     hit = ranked.where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
     return hit.select(
-        *gkeys, "_n", "_k", (F.col("_cum") - F.col("_c")).alias("_below"), "_lo", "_hi"
+        *gkeys, "_n", "_k", (F.col("_cum") - F.col("_c")).alias("_below"), "_lo", "_hi", "_c"
     )
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate for ``df``; no job runs."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+_DERIVED_NODES = ("Aggregate", "Generate", "Expand", "Join", "Window", "Union")
+
+
+def is_derived(df: DataFrame) -> bool:
+    """True when ``df`` is more than a scan with filters and projections, so rescanning it
+    would repeat shuffles or row expansion."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return any(node in plan for node in _DERIVED_NODES)
+
+
+def stash(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet under the session's checkpoint folder and scan it back.
+
+    Unlike an eager ``checkpoint()``, which computes its input twice (once to count, once to
+    write) unless it is cached, this computes it once. The folder is the shared one the cluster
+    names in ``spark.checkpoint.dir``; without one, ``df`` is returned unchanged.
+    """
+    root = df.sparkSession.sparkContext.getCheckpointDir()
+    if not root:
+        return df
+    path = f"{root.rstrip('/')}/panelmart-stash/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _largest_open_bucket(target: DataFrame) -> int:
+    """The most candidates any group still has in a bucket of unequal values.
+
+    Only this one number reaches the Spark driver.
+    """
+    open_ = target.where(F.col("_hi") > F.col("_lo"))
+    return open_.agg(F.max("_c")).first()[0] or 0
+
+
+SMALL_INPUT_BYTES = 256 * 1024 * 1024
+
+
 def order_statistics(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
     ranks: Mapping[str, RankRule],
-    levels: int = 1,
+    max_candidates: int = 100_000,
+    max_levels: int = 6,
     buckets: int = 4096,
-    reuse_input: bool = True,
+    cells_per_octave: int = 64,
+    small_input_bytes: int = SMALL_INPUT_BYTES,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Exact order statistics per group: ``keys..., n, <name>...`` for each rank rule.
 
@@ -73,18 +119,31 @@ def order_statistics(
     Rows whose value is NULL or NaN must be removed by the caller. Groups without rows are
     absent.
 
-    The input is scanned once per pass. With ``reuse_input`` and a checkpoint folder set on
-    the session, the narrow ``(keys, value)`` projection is checkpointed first, so the passes
-    rescan those files instead of recomputing the input's plan; the checkpoint also cuts the
-    lineage.
+    The input is read by several passes, so unless it is already a plain scan, its narrow
+    ``(keys, value)`` projection is first written once to the session's checkpoint folder and
+    the passes scan that instead of repeating the input's shuffles.
+
+    The first pass buckets values on a logarithmic grid (1.1% wide cells by default) and keeps,
+    per group, the bucket holding the wanted rank. A bucket whose values are all equal answers
+    at once. For a large input (the optimizer estimates more than ``small_input_bytes``),
+    while some group's open bucket still holds more than ``max_candidates`` rows,
+    that bucket is split into ``buckets`` equal cells, each split narrowing it 4096-fold; a
+    one-number aggregate decides whether to split again. The final ranking therefore never sees
+    more than ``max_candidates`` rows per group on a large input, and never more than the input
+    itself on a small one, where the whole computation stays a single lazy plan.
+
+    Set ``few_groups`` when the number of groups has a known small bound (months, or the top-N
+    peers times months): the per-group bucket table is then broadcast to the scan instead of
+    shuffling the input. Otherwise the planner picks the join from measured sizes.
     """
     keys = list(keys)
     gkeys = [*keys, "_t"]
     base = df.select(*keys, F.col(value).cast("double").alias("_v"))
-    if reuse_input and df.sparkSession.sparkContext.getCheckpointDir():
-        base = base.checkpoint(eager=True)
+    large = estimated_bytes(base) > small_input_bytes
+    if large or is_derived(base):
+        base = stash(base)
 
-    hist = base.groupBy(*keys, _log_bucket(F.col("_v")).alias("_b")).agg(
+    hist = base.groupBy(*keys, _log_bucket(F.col("_v"), cells_per_octave).alias("_b")).agg(
         F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )
     hist = hist.withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
@@ -100,26 +159,29 @@ def order_statistics(
     target = _keep_target_bucket(hist, gkeys)
 
     def candidates(t: DataFrame) -> DataFrame:
-        return base.join(t, keys).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+        side = F.broadcast(t) if few_groups else t
+        return base.join(side, keys).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
 
-    for _ in range(levels):
-        cand = candidates(target.select(*gkeys, "_lo", "_hi"))
+    for _ in range(max_levels if large else 0):
+        if _largest_open_bucket(target) <= max_candidates:
+            break
+        cand = candidates(target.where(F.col("_hi") > F.col("_lo")).select(*gkeys, "_lo", "_hi"))
         width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
-        cell = F.when(
-            F.col("_hi") > F.col("_lo"),
-            F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1)),
-        ).otherwise(F.lit(0).cast("bigint"))
-        hist = cand.groupBy(*gkeys, cell.alias("_b")).agg(
+        cell = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1))
+        split = cand.groupBy(*gkeys, cell.alias("_b")).agg(
             F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
         )
-        hist = hist.join(
+        split = split.join(
             target.select(*gkeys, "_n", "_k", F.col("_below").alias("_below0")), gkeys
         )
-        target = _keep_target_bucket(hist, gkeys)
+        settled = target.where(F.col("_hi") == F.col("_lo"))
+        target = settled.unionByName(_keep_target_bucket(split, gkeys))
 
-    cand = candidates(target)
+    settled = target.where(F.col("_hi") == F.col("_lo")).select(*gkeys, "_n", F.col("_lo").alias("_v"))
+    open_ = target.where(F.col("_hi") > F.col("_lo")).drop("_c")
     pos = F.row_number().over(Window.partitionBy(*gkeys).orderBy("_v"))
-    picked = cand.withColumn("_pos", F.col("_below") + pos).where(F.col("_pos") == F.col("_k"))
+    ranked = candidates(open_).withColumn("_pos", F.col("_below") + pos)
+    picked = ranked.where(F.col("_pos") == F.col("_k")).select(*gkeys, "_n", "_v").unionByName(settled)
     return picked.groupBy(*keys).agg(
         F.max("_n").cast("bigint").alias("n"),
         *[F.max(F.when(F.col("_t") == F.lit(name), F.col("_v"))).alias(name) for name in ranks],
@@ -127,17 +189,19 @@ def order_statistics(
 
 
 def exact_lower_median(
-    df: DataFrame, keys: Sequence[str], value: str = "value", name: str = "median"
+    df: DataFrame, keys: Sequence[str], value: str = "value", name: str = "median", few_groups: bool = False
 ) -> DataFrame:
     """``keys..., n, <name>``: the smallest value with at least half the group's rows at or below it."""
-    return order_statistics(df, keys, value, {name: lower_rank})
+    return order_statistics(df, keys, value, {name: lower_rank}, few_groups=few_groups)
 
 
 def exact_interpolated_median(
-    df: DataFrame, keys: Sequence[str], value: str = "value", name: str = "median"
+    df: DataFrame, keys: Sequence[str], value: str = "value", name: str = "median", few_groups: bool = False
 ) -> DataFrame:
     """``keys..., n, <name>``: the middle value, or the mean of the two middle values for even n."""
-    stats = order_statistics(df, keys, value, {"_lo_mid": lower_rank, "_hi_mid": upper_rank})
+    stats = order_statistics(
+        df, keys, value, {"_lo_mid": lower_rank, "_hi_mid": upper_rank}, few_groups=few_groups
+    )
     return stats.select(
         *keys, "n", ((F.col("_lo_mid") + F.col("_hi_mid")) / F.lit(2.0)).alias(name)
     )
@@ -156,6 +220,7 @@ def group_medians(
     name: str = "median",
     count_name: str | None = None,
     accuracy: int = 10000,
+    few_groups: bool = False,
 ) -> DataFrame:
     """Median of ``value`` per group.
 
@@ -171,7 +236,7 @@ def group_medians(
         return df.groupBy(*keys).agg(*aggs)
     if method in ("exact", "discrete", "interpolated"):
         pick = exact_interpolated_median if method == "interpolated" else exact_lower_median
-        out = pick(df, keys, value, name)
+        out = pick(df, keys, value, name, few_groups=few_groups)
         cols = [*keys, name]
         if count_name:
             cols.append(F.col("n").alias(count_name))

@@ -52,7 +52,7 @@ def metro_monthly_medians(
     method: str = "approx",
     accuracy: int = 10000,
 ) -> DataFrame:
-    """Median value and row count per top metro and month."""
+    """Median value and row count per top metro and month (at most ``n`` metros times months)."""
     peers = restrict_to(staged, top, "metro")
     return group_medians(
         peers,
@@ -62,6 +62,7 @@ def metro_monthly_medians(
         name="metro_median",
         count_name="zip_rows",
         accuracy=accuracy,
+        few_groups=True,
     ).select("metro", "month", "metro_median", F.col("zip_rows").cast("bigint").alias("zip_rows"))
 
 

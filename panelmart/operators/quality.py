@@ -61,7 +61,7 @@ def exact_spot_medians(
         *[F.struct(F.lit(d).alias("month"), F.col(month_column_name(d)).alias("value")) for d in days]
     )
     cells = spots.select(F.inline(stack)).where(is_observed("value") & (F.col("value") > F.lit(float(floor))))
-    med = exact_interpolated_median(cells, ["month"], "value", "exact_median")
+    med = exact_interpolated_median(cells, ["month"], "value", "exact_median", few_groups=True)
     wanted = _months_frame(wide.sparkSession, days)
     out = wanted.join(med, "month", "left")
     return out.select(

@@ -72,3 +72,27 @@ def test_sketch_within_one_percent_of_exact(spark, sf01):
             assert (a is None) == (x is None)
             if x is not None:
                 assert abs(a - x) <= 0.01 * x
+
+
+def test_refinement_path_is_exact(spark):
+    """Force the large-input path: every bucket above two rows is split again."""
+    from panelmart.operators.medians import lower_rank, order_statistics, upper_rank
+
+    rng = random.Random(5)
+    rows = [(0, float(rng.randint(0, 50))) for _ in range(3000)]
+    rows += [(1, rng.lognormvariate(12, 1)) for _ in range(2001)]
+    rows += [(2, 7.0)] * 500  # one hot group of equal values settles without ranking
+    rows += [(3, -1.5)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {
+        r.g: (r.n, r.lo, r.hi)
+        for r in order_statistics(
+            df, ["g"], "v", {"lo": lower_rank, "hi": upper_rank}, max_candidates=2, small_input_bytes=0
+        ).collect()
+    }
+    values: dict[int, list[float]] = {}
+    for g, v in rows:
+        values.setdefault(g, []).append(v)
+    for g, vs in values.items():
+        s = sorted(vs)
+        assert got[g] == (len(s), s[(len(s) + 1) // 2 - 1], s[len(s) // 2])
