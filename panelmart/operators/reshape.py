@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 
 from panelmart.functions.columns import is_observed, pad_zip
 from panelmart.functions.periods import ID_COLUMNS, classify_header, month_columns
-from panelmart.sources.wide import dedupe_regions
 
 ZIP_PANEL_COLUMNS = ("zip_code", "state", "metro", "county", "month", "value")
 METRO_MEASURES = ("median_sale_price", "median_list_price", "price_cut_share")
@@ -23,18 +22,6 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def stack_expr(
-    months: Sequence[tuple[str, dt.date]], month_name: str = "month", value_name: str = "value"
-) -> str:
-    """``stack(...)`` turning each month column into a (month DATE, value) row.
-
-    Written as one SQL expression so the plan is built in a single call, however many
-    months the table has; the month is a DATE literal, so no label is parsed per row.
-    """
-    pairs = ", ".join(f"DATE'{day.isoformat()}', {quote(name)}" for name, day in months)
-    return f"stack({len(months)}, {pairs}) AS ({quote(month_name)}, {quote(value_name)})"
-
-
 _BIGINT_IDS = {"region_id", "size_rank"}
 
 
@@ -54,6 +41,43 @@ def typed_columns(names: Sequence[str], months: Sequence[tuple[str, dt.date]] =
     return out
 
 
+CELLS = "_cells"
+
+
+def pack_periods(
+    wide: DataFrame, id_cols: Sequence[str], months: Sequence[tuple[str, dt.date]]
+) -> DataFrame:
+    """Identifiers plus one ``ARRAY<DOUBLE>`` column holding the month cells in header order.
+
+    Packing keeps the row as wide in bytes but narrow in columns: deduplicating or shuffling a
+    handful of columns generates small code, whereas grouping on hundreds of separate month
+    columns makes the code generator emit very large methods for every plan that touches them.
+    """
+    cells = ", ".join(f"CAST({quote(name)} AS DOUBLE)" for name, _ in months)
+    return wide.selectExpr(*typed_columns(id_cols), f"array({cells}) AS {CELLS}")
+
+
+def unpack_periods(
+    packed: DataFrame,
+    id_cols: Sequence[str],
+    months: Sequence[tuple[str, dt.date]],
+    value_name: str = "value",
+    keep_empty: bool = False,
+) -> DataFrame:
+    """One row per identifier tuple and month cell: ``ids..., month, value``.
+
+    The month comes from a constant array of dates indexed by the cell's position, so no label
+    is parsed per row. Empty cells (NULL or NaN) are dropped unless ``keep_empty``.
+    """
+    dates = ", ".join(f"DATE'{day.isoformat()}'" for _, day in months)
+    ids = [quote(c) for c in id_cols]
+    exploded = packed.selectExpr(*ids, f"posexplode({CELLS}) AS (_pos, {quote(value_name)})")
+    long = exploded.selectExpr(
+        *ids, f"element_at(array({dates}), _pos + 1) AS month", quote(value_name)
+    )
+    return long if keep_empty else long.where(is_observed(value_name))
+
+
 def unpivot_periods(
     wide: DataFrame,
     id_cols: Sequence[str],
@@ -61,17 +85,23 @@ def unpivot_periods(
     table: str = "table",
     months: Sequence[tuple[str, dt.date]] | None = None,
     keep_empty: bool = False,
+    dedupe: bool = False,
 ) -> DataFrame:
     """One row per region and month column whose cell holds a number.
 
     Every non-identifier column must be a month end (checked on the header before any data
     is read). Empty cells, NULL or NaN, are dropped unless ``keep_empty``: a missing
-    observation is an absent row. The plan is a ``Generate`` over the scan, with no shuffle.
+    observation is an absent row. With ``dedupe``, exact copies of a source row (same
+    identifiers and cells) count once; the copies are combined inside each map task before
+    the shuffle, so even a region whose copies are a large share of the file does not load
+    one reducer. Without it the plan is a projection and a ``Generate``, with no shuffle.
     """
     if months is None:
         months = month_columns(wide.columns, ID_COLUMNS, table)
-    long = wide.selectExpr(*[quote(c) for c in id_cols], stack_expr(months, "month", value_name))
-    return long if keep_empty else long.where(is_observed(value_name))
+    packed = pack_periods(wide, id_cols, months)
+    if dedupe:
+        packed = packed.dropDuplicates()
+    return unpack_periods(packed, id_cols, months, value_name, keep_empty)
 
 
 def zip_panel(wide: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -82,14 +112,12 @@ def zip_panel(wide: DataFrame, dedupe: bool = True) -> DataFrame:
     ``dedupe=False`` is for input already free of copies, such as a stream deduplicated upstream.
     """
     months = month_columns(wide.columns, ID_COLUMNS, "zip table")
-    slim = wide.selectExpr(
-        *typed_columns(["region_id", "region_name", "state", "metro", "county_name", *[n for n, _ in months]], months)
-    )
     long = unpivot_periods(
-        dedupe_regions(slim) if dedupe else slim,
-        ["region_name", "state", "metro", "county_name"],
+        wide,
+        ["region_id", "region_name", "state", "metro", "county_name"],
         "value",
         months=months,
+        dedupe=dedupe,
     )
     return long.select(
         pad_zip("region_name").alias("zip_code"),
@@ -108,11 +136,12 @@ def metro_panel(wide: DataFrame, measure: str) -> DataFrame:
     fractions.
     """
     months = month_columns(wide.columns, ID_COLUMNS, measure)
-    slim = wide.selectExpr(
-        *typed_columns(["region_id", "region_name", "region_type", "state_name", *[n for n, _ in months]], months)
-    )
     long = unpivot_periods(
-        dedupe_regions(slim), ["region_name", "region_type", "state_name"], "value", months=months
+        wide,
+        ["region_id", "region_name", "region_type", "state_name"],
+        "value",
+        months=months,
+        dedupe=True,
     )
     return long.select(
         F.lit(measure).alias("measure"),
@@ -139,18 +168,9 @@ def period_unpivot(tables: Mapping[str, DataFrame]) -> DataFrame:
     frames = []
     for name, wide in tables.items():
         months = month_columns(wide.columns, ID_COLUMNS, name)
-        slim = wide.selectExpr(*typed_columns(["region_id", "region_name", *[n for n, _ in months]], months))
-        long = unpivot_periods(
-            dedupe_regions(slim), ["region_id", "region_name"], "value", months=months
-        )
+        long = unpivot_periods(wide, ["region_id", "region_name"], "value", months=months, dedupe=True)
         frames.append(
-            long.select(
-                F.lit(name).alias("table_name"),
-                F.col("region_id").cast("bigint").alias("region_id"),
-                "region_name",
-                "month",
-                "value",
-            )
+            long.select(F.lit(name).alias("table_name"), "region_id", "region_name", "month", "value")
         )
     return reduce(DataFrame.unionByName, frames)
 
@@ -181,22 +201,19 @@ def header_audit(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFr
 def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per wide table: regions, month columns, cells, empty cells, their share, observations.
 
-    Each deduplicated row counts its own empty cells in one array expression, and a single
+    Each deduplicated row counts its own empty cells with one array expression, and a single
     aggregate per table sums them with partial aggregation in every task.
     """
     frames = []
     for name, wide in tables.items():
         months = month_columns(wide.columns, ID_COLUMNS, name)
         n_months = len(months)
-        cells = ", ".join(quote(n) for n, _ in months)
-        slim = dedupe_regions(wide.selectExpr(*typed_columns(["region_id", *[n for n, _ in months]], months)))
-        per_row = slim.selectExpr(
-            "region_id",
-            f"size(filter(array({cells}), x -> x IS NULL OR isnan(x))) AS empty_cells",
+        packed = pack_periods(wide, ["region_id"], months).dropDuplicates()
+        per_row = packed.selectExpr(
+            "region_id", f"size(filter({CELLS}, x -> x IS NULL OR isnan(x))) AS empty_cells"
         )
         per_table = per_row.agg(
             F.count_distinct("region_id").alias("regions"),
-            F.count(F.lit(1)).alias("rows"),
             F.sum("empty_cells").alias("null_cells"),
         )
         frames.append(

@@ -163,8 +163,11 @@ def write_dashboard(
     spark: SparkSession, source_dir: str, root: str, cfg: PanelConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The six dashboard datasets as CSV: KPIs, zip map, county off-peak, boom multiples,
-    price-cut gap and the long benchmark. Returns ``dataset, records`` read back from the files."""
-    staged = staged_of(spark, source_dir, cfg)
+    price-cut gap and the long benchmark. Returns ``dataset, records`` read back from the files.
+
+    The staged panel feeds every dataset, so it is stored once and each write scans it.
+    """
+    staged = materialize(staged_of(spark, source_dir, cfg), join(root, "dashboard", "_staged"))
     benchmark = materialize(bm.benchmark_mart(staged, cfg), join(root, "dashboard", "_benchmark"))
     growth = gr.growth_mart(staged, cfg)
     peaks = materialize(

@@ -36,8 +36,8 @@ def panel_stream(wide_rows: DataFrame) -> DataFrame:
     number of regions, not with the number of rows or batches.
     """
     months = month_columns(wide_rows.columns, ID_COLUMNS, "zip stream")
-    slim = wide_rows.select(
-        "region_id", "region_name", "state", "metro", "county_name", *[n for n, _ in months]
+    slim = wide_rows.selectExpr(
+        "region_id", "region_name", "state", "metro", "county_name", *[f"`{n}`" for n, _ in months]
     )
     return zip_panel(slim.dropDuplicates(["region_id"]), dedupe=False)
 
