@@ -36,7 +36,7 @@ from panelmart.plans.inputs import (
     zip_wide,
 )
 from panelmart.sources import extracts as ex
-from panelmart.sources.tables import checkpoint_root, join, materialize
+from panelmart.sources.tables import join, materialize
 from panelmart.sources.wide import (
     COUNTY_TABLE,
     CUTS_TABLE,
@@ -400,10 +400,16 @@ def dashboard_extracts(
 def zip_panel_stream_ingest(
     spark: SparkSession, source_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Build the zip panel from the zip table read as a stream; a rerun resumes from its checkpoint."""
+    """Build the zip panel from the zip table read as a stream; a rerun resumes from its checkpoint.
+
+    The checkpoint sits next to the sink in the output folder, so both survive the session
+    and a later run, in any session, continues where the last one stopped.
+    """
     root = out_root(spark, source_dir, out_dir)
-    tag = root.rstrip("/").rsplit("/", 1)[-1]
-    checkpoint = join(checkpoint_root(spark), "panelmart", tag, "zip_panel_stream")
     return run_panel_stream(
-        spark, table_path(source_dir, ZIP_TABLE), join(root, "stream", "zip_panel"), checkpoint, max_files_per_trigger
+        spark,
+        table_path(source_dir, ZIP_TABLE),
+        join(root, "stream", "zip_panel"),
+        join(root, "stream", "zip_panel_checkpoint"),
+        max_files_per_trigger,
     )

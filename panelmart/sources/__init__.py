@@ -9,7 +9,6 @@ from panelmart.sources.extracts import (
     read_extract,
 )
 from panelmart.sources.tables import (
-    checkpoint_root,
     materialize,
     output_root,
     register_view,
@@ -40,7 +39,6 @@ __all__ = [
     "SPREAD_SCHEMA",
     "WIDE_TABLES",
     "ZIP_TABLE",
-    "checkpoint_root",
     "count_records",
     "dedupe_regions",
     "export_csv",

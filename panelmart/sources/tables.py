@@ -31,15 +31,6 @@ def join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; the warehouse when none is set."""
-    cp = spark.sparkContext.getCheckpointDir()
-    if cp:
-        return cp
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    return conf or join(output_root(spark), "_checkpoints")
-
-
 def materialize(
     df: DataFrame,
     path: str,
