@@ -15,3 +15,16 @@ def oracle_queries() -> dict[str, str]:
         if item.name.endswith(".sql"):
             out[item.name[: -len(".sql")]] = item.read_text(encoding="utf-8")
     return out
+
+
+def bound_queries() -> dict[str, str]:
+    """Job name -> DuckDB SQL giving exact values that an approximate job must stay within 1% of.
+
+    These are not exact answers for the job, so they are kept apart from ``oracle_queries``.
+    """
+    folder = resources.files("panelmart.plans").joinpath("sql_bounds")
+    out = {}
+    for item in sorted(folder.iterdir(), key=lambda p: p.name):
+        if item.name.endswith(".sql"):
+            out[item.name[: -len(".sql")]] = item.read_text(encoding="utf-8")
+    return out
