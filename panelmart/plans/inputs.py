@@ -51,6 +51,19 @@ def growth_of(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_C
     return gr.growth_mart(staged_of(spark, source_dir, cfg), cfg)
 
 
+def growth_where(staged: DataFrame, condition, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Growth mart rows matching ``condition``, computing windows only for the zips that have
+    such a row.
+
+    Every row of those zips stays in the windows, so lags and means equal the full mart's;
+    other zips are dropped before the shuffle. The zip list is small next to the panel, so the
+    planner can broadcast it and the filter runs inside the scan tasks.
+    """
+    zips = staged.where(condition).select("zip_code").distinct()
+    subset = staged.join(zips, "zip_code", "left_semi")
+    return gr.growth_mart(subset, cfg).where(condition)
+
+
 def metro_long_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return rs.metro_panels(
         read_table(spark, source_dir, SALE_TABLE),
@@ -64,6 +77,14 @@ def focus_state_rows(growth: DataFrame) -> DataFrame:
     return growth.where(F.coalesce(F.col("is_focus_state"), F.lit(False))).select(*GROWTH_EXTRACT_COLUMNS)
 
 
+def focus_state_extract_rows(
+    spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The focus-state extract straight from the raw tables, windowing only focus-state zips."""
+    staged = staged_of(spark, source_dir, cfg)
+    return focus_state_rows(growth_where(staged, F.coalesce(F.col("is_focus_state"), F.lit(False)), cfg))
+
+
 def benchmark_of(
     spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, method: str = "approx"
 ) -> DataFrame:

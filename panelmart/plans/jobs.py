@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelmart.config import DEFAULT_CONFIG, PanelConfig
 from panelmart.operators import benchmark as bm
@@ -23,6 +24,8 @@ from panelmart.operators.staging import floor_audit as _floor_audit
 from panelmart.plans import refresh
 from panelmart.plans.inputs import (
     benchmark_of,
+    focus_state_extract_rows,
+    growth_where,
     county_growth_of,
     focus_state_rows,
     growth_of,
@@ -137,8 +140,9 @@ def latest_period(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAU
 
 def area_select(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     """One county's growth rows, keyed by state and county name."""
-    growth = growth_of(spark, source_dir, cfg)
-    return ins.select_area(growth, {"state": cfg.area_state, "county": cfg.area_county})
+    staged = staged_of(spark, source_dir, cfg)
+    area = (F.col("state") == F.lit(cfg.area_state)) & (F.col("county") == F.lit(cfg.area_county))
+    return growth_where(staged, area, cfg)
 
 
 # ---------------------------------------------------------------- medians and peers
@@ -255,7 +259,7 @@ def focus_state_extract(
 ) -> DataFrame:
     """Export the growth mart's focus-state rows as CSV ordered by zip and month."""
     path = join(out_root(spark, source_dir, out_dir), "extracts", "focus_state")
-    rows = focus_state_rows(growth_of(spark, source_dir, cfg))
+    rows = focus_state_extract_rows(spark, source_dir, cfg)
     return _extract(rows, path, ex.GROWTH_EXTRACT_SCHEMA, ["zip_code", "month"])
 
 
@@ -280,7 +284,7 @@ def extract_readback(
 ) -> DataFrame:
     """Write the focus-state extract, then read it back with declared types."""
     path = join(out_root(spark, source_dir, out_dir), "extracts", "focus_state_readback")
-    ex.export_csv(focus_state_rows(growth_of(spark, source_dir, cfg)), path, ["zip_code", "month"])
+    ex.export_csv(focus_state_extract_rows(spark, source_dir, cfg), path, ["zip_code", "month"])
     return ex.read_extract(spark, path, ex.GROWTH_EXTRACT_SCHEMA)
 
 
@@ -289,7 +293,7 @@ def swing_outliers(
 ) -> DataFrame:
     """Focus-state rows that moved more than the swing limit in one step, exported as CSV."""
     root = out_root(spark, source_dir, out_dir)
-    extract = focus_state_rows(growth_of(spark, source_dir, cfg))
+    extract = focus_state_extract_rows(spark, source_dir, cfg)
     swings = qa.find_swings(extract, cfg.swing_limit)
     path = join(root, "extracts", "outliers")
     ex.export_csv(swings, path, ["zip_code", "month"])
@@ -301,7 +305,7 @@ def county_enrichment(
 ) -> DataFrame:
     """Focus-state extract rows with county label and core-county flag, exported as CSV."""
     root = out_root(spark, source_dir, out_dir)
-    extract = focus_state_rows(growth_of(spark, source_dir, cfg))
+    extract = focus_state_extract_rows(spark, source_dir, cfg)
     enriched = ins.enrich_counties(extract, read_table(spark, source_dir, COUNTY_TABLE))
     path = join(root, "extracts", "enriched")
     ex.export_csv(enriched, path, ["zip_code", "month"])
@@ -366,9 +370,8 @@ def kpi_snapshot(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAUL
 
 def latest_zip_growth_map(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each focus-metro zip's value, growth and county label in the latest month."""
-    return ins.latest_growth_by_zip(
-        growth_of(spark, source_dir, cfg), read_table(spark, source_dir, COUNTY_TABLE)
-    )
+    focus = growth_where(staged_of(spark, source_dir, cfg), F.col("is_focus_metro"), cfg)
+    return ins.latest_growth_by_zip(focus, read_table(spark, source_dir, COUNTY_TABLE))
 
 
 def zip_growth_multiple(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
