@@ -1 +1 @@
-"""Named jobs built from the raw tables, the end-to-end refresh, and reference SQL for tests."""
+"""Named jobs built from the raw tables, the end-to-end refresh, and SQL stating expected results for tests."""

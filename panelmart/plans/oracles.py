@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose result is exactly defined, written for DuckDB over the raw
+"""SQL stating the expected result of each job whose result is exactly defined, written for DuckDB over the raw
 tables registered as views under their own names. Tests run each statement and compare it
 with the Spark job. One file per job lives in ``sql/``, named after the job."""
 

@@ -1,4 +1,4 @@
-"""Every exactly-defined job against its DuckDB reference SQL on the generated tables."""
+"""Every exactly-defined job against DuckDB SQL stating its expected result."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ ORACLES = oracle_queries()
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_job_matches_reference_sql(spark, sf01, scratch, name):
+def test_job_matches_expected_sql(spark, sf01, scratch, name):
     job = getattr(jobs, name)
     kwargs = {}
     if "out_dir" in job.__code__.co_varnames:
@@ -25,7 +25,7 @@ def test_job_matches_reference_sql(spark, sf01, scratch, name):
 
 
 @pytest.mark.parametrize("name", ["zip_growth_mart", "metro_benchmark_mart_exact", "county_enrichment", "null_profile"])
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, scratch, name):
+def test_job_matches_expected_sql_on_odd_rows(spark, odd_dir, scratch, name):
     job = getattr(jobs, name)
     kwargs = {"out_dir": f"{scratch}/odd/{name}"} if "out_dir" in job.__code__.co_varnames else {}
     df = job(spark, odd_dir, **kwargs)
