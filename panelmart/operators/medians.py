@@ -59,9 +59,18 @@ def _keep_target_bucket(hist: DataFrame, gkeys: list[str]) -> DataFrame:
     )
 
 
+def _optimized_plan(df: DataFrame):
+    """The JVM optimized plan, or None where the session does not expose it (Spark Connect)."""
+    try:
+        return df._jdf.queryExecution().optimizedPlan()
+    except AttributeError:
+        return None
+
+
 def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate for ``df``; no job runs."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """The optimizer's size estimate for ``df``; no job runs. 0 when it is not available."""
+    plan = _optimized_plan(df)
+    return int(plan.stats().sizeInBytes()) if plan is not None else 0
 
 
 _DERIVED_NODES = ("Aggregate", "Generate", "Expand", "Join", "Window", "Union")
@@ -70,8 +79,11 @@ _DERIVED_NODES = ("Aggregate", "Generate", "Expand", "Join", "Window", "Union")
 def is_derived(df: DataFrame) -> bool:
     """True when ``df`` is more than a scan with filters and projections, so rescanning it
     would repeat shuffles or row expansion."""
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    return any(node in plan for node in _DERIVED_NODES)
+    plan = _optimized_plan(df)
+    if plan is None:
+        return True
+    text = plan.toString()
+    return any(node in text for node in _DERIVED_NODES)
 
 
 def stash(df: DataFrame) -> DataFrame:
@@ -81,7 +93,10 @@ def stash(df: DataFrame) -> DataFrame:
     write) unless it is cached, this computes it once. The folder is the shared one the cluster
     names in ``spark.checkpoint.dir``; without one, ``df`` is returned unchanged.
     """
-    root = df.sparkSession.sparkContext.getCheckpointDir()
+    try:
+        root = df.sparkSession.sparkContext.getCheckpointDir()
+    except Exception:
+        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
     if not root:
         return df
     path = f"{root.rstrip('/')}/panelmart-stash/{uuid.uuid4().hex}"
