@@ -27,8 +27,13 @@ from panelmart.sources.wide import (
 GROWTH_EXTRACT_COLUMNS = tuple(f.name for f in ex.GROWTH_EXTRACT_SCHEMA.fields)
 
 
-def out_root(spark: SparkSession, source_dir: str, out_dir: str | None) -> str:
-    return out_dir or run_dir(spark, source_dir)
+def out_root(spark: SparkSession, source_dir: str, out_dir: str | None, job: str | None = None) -> str:
+    """``out_dir`` when given; otherwise a folder per input directory and job in the warehouse,
+    so one job's outputs never replace files another job's result is still reading."""
+    if out_dir:
+        return out_dir
+    root = run_dir(spark, source_dir)
+    return f"{root}/{job}" if job else root
 
 
 def zip_wide(spark: SparkSession, source_dir: str) -> DataFrame:

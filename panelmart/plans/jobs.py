@@ -56,13 +56,13 @@ from panelmart.streaming import run_panel_stream
 
 def zip_panel_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unpivot the wide zip file into the long zip panel and store it, replacing the old one."""
-    path = join(out_root(spark, source_dir, out_dir), "panels", "zip_panel")
+    path = join(out_root(spark, source_dir, out_dir, "zip_panel_ingest"), "panels", "zip_panel")
     return materialize(panel_of(spark, source_dir), path)
 
 
 def metro_panels_ingest(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unpivot the three wide metro files and store one long table per measure."""
-    root = out_root(spark, source_dir, out_dir)
+    root = out_root(spark, source_dir, out_dir, "metro_panels_ingest")
     wides = {
         rs.METRO_MEASURES[0]: read_table(spark, source_dir, SALE_TABLE),
         rs.METRO_MEASURES[1]: read_table(spark, source_dir, LIST_TABLE),
@@ -102,7 +102,7 @@ def period_unpivot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def panel_table_roundtrip(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the zip panel as a table and read it back; a rerun leaves one copy."""
-    path = join(out_root(spark, source_dir, out_dir), "tables", "zip_panel")
+    path = join(out_root(spark, source_dir, out_dir, "panel_table_roundtrip"), "tables", "zip_panel")
     return materialize(panel_of(spark, source_dir), path)
 
 
@@ -118,7 +118,7 @@ def zip_growth_mart(
     spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
     """Per zip and month: prior value, growth, trailing mean and index; stored, replacing the old mart."""
-    path = join(out_root(spark, source_dir, out_dir), "marts", "zip_growth")
+    path = join(out_root(spark, source_dir, out_dir, "zip_growth_mart"), "marts", "zip_growth")
     return materialize(growth_of(spark, source_dir, cfg), path)
 
 
@@ -196,7 +196,7 @@ def metro_benchmark_mart(
     spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
     """The monthly benchmark, stored, replacing the previous one."""
-    path = join(out_root(spark, source_dir, out_dir), "marts", "benchmark")
+    path = join(out_root(spark, source_dir, out_dir, "metro_benchmark_mart"), "marts", "benchmark")
     return materialize(benchmark_of(spark, source_dir, cfg), path)
 
 
@@ -236,7 +236,7 @@ def spread_mart(
     spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
     """The focus metro's and the nation's aligned series, stored, replacing the old mart."""
-    path = join(out_root(spark, source_dir, out_dir), "marts", "spread")
+    path = join(out_root(spark, source_dir, out_dir, "spread_mart"), "marts", "spread")
     return materialize(spread_of(spark, source_dir, cfg), path)
 
 
@@ -258,7 +258,7 @@ def focus_state_extract(
     spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
     """Export the growth mart's focus-state rows as CSV ordered by zip and month."""
-    path = join(out_root(spark, source_dir, out_dir), "extracts", "focus_state")
+    path = join(out_root(spark, source_dir, out_dir, "focus_state_extract"), "extracts", "focus_state")
     rows = focus_state_extract_rows(spark, source_dir, cfg)
     return _extract(rows, path, ex.GROWTH_EXTRACT_SCHEMA, ["zip_code", "month"])
 
@@ -267,7 +267,7 @@ def benchmark_extract(
     spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
     """Export the whole benchmark mart as CSV ordered by month."""
-    path = join(out_root(spark, source_dir, out_dir), "extracts", "benchmark")
+    path = join(out_root(spark, source_dir, out_dir, "benchmark_extract"), "extracts", "benchmark")
     return _extract(benchmark_of(spark, source_dir, cfg), path, ex.BENCHMARK_SCHEMA, ["month"])
 
 
@@ -275,7 +275,7 @@ def spread_extract(
     spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
     """Export the whole spread mart as CSV ordered by metro and month."""
-    path = join(out_root(spark, source_dir, out_dir), "extracts", "spread")
+    path = join(out_root(spark, source_dir, out_dir, "spread_extract"), "extracts", "spread")
     return _extract(spread_of(spark, source_dir, cfg), path, ex.SPREAD_SCHEMA, ["metro", "month"])
 
 
@@ -283,7 +283,7 @@ def extract_readback(
     spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
     """Write the focus-state extract, then read it back with declared types."""
-    path = join(out_root(spark, source_dir, out_dir), "extracts", "focus_state_readback")
+    path = join(out_root(spark, source_dir, out_dir, "extract_readback"), "extracts", "focus_state_readback")
     ex.export_csv(focus_state_extract_rows(spark, source_dir, cfg), path, ["zip_code", "month"])
     return ex.read_extract(spark, path, ex.GROWTH_EXTRACT_SCHEMA)
 
@@ -292,7 +292,7 @@ def swing_outliers(
     spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
     """Focus-state rows that moved more than the swing limit in one step, exported as CSV."""
-    root = out_root(spark, source_dir, out_dir)
+    root = out_root(spark, source_dir, out_dir, "swing_outliers")
     extract = focus_state_extract_rows(spark, source_dir, cfg)
     swings = qa.find_swings(extract, cfg.swing_limit)
     path = join(root, "extracts", "outliers")
@@ -304,7 +304,7 @@ def county_enrichment(
     spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
     """Focus-state extract rows with county label and core-county flag, exported as CSV."""
-    root = out_root(spark, source_dir, out_dir)
+    root = out_root(spark, source_dir, out_dir, "county_enrichment")
     extract = focus_state_extract_rows(spark, source_dir, cfg)
     enriched = ins.enrich_counties(extract, read_table(spark, source_dir, COUNTY_TABLE))
     path = join(root, "extracts", "enriched")
@@ -316,7 +316,7 @@ def row_count_check(
     spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
     """Each exported extract's record count against its mart's row count."""
-    built = refresh.build_marts_and_extracts(spark, source_dir, out_root(spark, source_dir, out_dir), cfg)
+    built = refresh.build_marts_and_extracts(spark, source_dir, out_root(spark, source_dir, out_dir, "row_count_check"), cfg)
     return qa.row_count_checks(built.count_pairs()).select("extract", "actual", "expected", "status")
 
 
@@ -324,7 +324,7 @@ def extract_validation(
     spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
     """Validate the extracts against the marts and the raw file in one report."""
-    root = out_root(spark, source_dir, out_dir)
+    root = out_root(spark, source_dir, out_dir, "extract_validation")
     built = refresh.build_marts_and_extracts(spark, source_dir, root, cfg)
     return refresh.validate(spark, source_dir, root, built, cfg, fail_on_error=False)
 
@@ -333,7 +333,7 @@ def full_refresh(
     spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
     """Rebuild panels, marts, extracts and the validation report from the raw tables."""
-    return refresh.run(spark, source_dir, out_root(spark, source_dir, out_dir), cfg, fail_on_error=False)
+    return refresh.run(spark, source_dir, out_root(spark, source_dir, out_dir, "full_refresh"), cfg, fail_on_error=False)
 
 
 # ---------------------------------------------------------------- dashboard datasets
@@ -394,7 +394,7 @@ def dashboard_extracts(
     spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
     """Write the six dashboard datasets as CSV in one run; returns each dataset's record count."""
-    return refresh.write_dashboard(spark, source_dir, out_root(spark, source_dir, out_dir), cfg)
+    return refresh.write_dashboard(spark, source_dir, out_root(spark, source_dir, out_dir, "dashboard_extracts"), cfg)
 
 
 # ---------------------------------------------------------------- streaming
@@ -408,7 +408,7 @@ def zip_panel_stream_ingest(
     The checkpoint sits next to the sink in the output folder, so both survive the session
     and a later run, in any session, continues where the last one stopped.
     """
-    root = out_root(spark, source_dir, out_dir)
+    root = out_root(spark, source_dir, out_dir, "zip_panel_stream_ingest")
     return run_panel_stream(
         spark,
         table_path(source_dir, ZIP_TABLE),
