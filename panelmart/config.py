@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,6 @@ class PanelConfig:
     area_state: str = "RX"
     area_county: str = "Alderwick County"
     as_of: str | None = None
-    extra: dict = field(default_factory=dict, compare=False)
 
     def with_(self, **changes) -> "PanelConfig":
         return replace(self, **changes)

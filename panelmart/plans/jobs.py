@@ -27,7 +27,6 @@ from panelmart.plans.inputs import (
     focus_state_extract_rows,
     growth_where,
     county_growth_of,
-    focus_state_rows,
     growth_of,
     metro_long_of,
     out_root,
