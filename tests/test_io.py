@@ -113,3 +113,17 @@ def test_stream_ingest_survives_restart_and_cross_batch_copies(spark, sf001, scr
     final = run_panel_stream(spark, src, sink, checkpoint, max_files_per_trigger=1)
     expected = rs.zip_panel(spark.read.parquet(os.path.join(sf001, "zip_home_values.parquet")))
     assert not diff_rows([tuple(r) for r in final.collect()], [tuple(r) for r in expected.collect()])
+
+
+def test_dashboard_files_hold_what_each_dataset_job_returns(spark, sf01, scratch):
+    out = os.path.join(scratch, "dashboard")
+    written = {r.dataset: r.records for r in refresh.write_dashboard(spark, sf01, out).collect()}
+    expected = {
+        "kpi_snapshot": jobs.kpi_snapshot(spark, sf01).count(),
+        "zip_map": jobs.latest_zip_growth_map(spark, sf01).count(),
+        "county_off_peak": jobs.county_off_peak(spark, sf01).count(),
+        "boom_multiples": jobs.zip_growth_multiple(spark, sf01).count(),
+        "price_cut_gap": jobs.price_cut_gap(spark, sf01).count(),
+        "benchmark_long": jobs.benchmark_long(spark, sf01).count(),
+    }
+    assert written == expected
