@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelmart.config import DEFAULT_CONFIG, PanelConfig
 from panelmart.functions.columns import prefix_match
-from panelmart.operators.medians import approx_median, exact_lower_median
+from panelmart.operators.medians import approx_median, exact_interpolated_median, exact_lower_median
 from panelmart.operators.peers import group_sizes, metro_growth_rank, metro_monthly_medians, top_groups
 
 COHORTS = ("focus_median", "state_median", "national_median")
@@ -25,8 +25,9 @@ def cohort_medians(staged: DataFrame, method: str = "approx", accuracy: int = 10
     """Per month, the medians of the focus metro, the focus state and all zips.
 
     A NULL flag means "not in the cohort"; zips without a metro still count for state and
-    nation. ``approx`` computes all three sketches in one aggregation pass; ``exact`` tags each
-    row with its cohorts and selects exact lower medians per (month, cohort).
+    nation. ``approx`` computes all three sketches in one aggregation pass; ``exact`` (or
+    ``discrete``) tags each row with its cohorts and selects exact lower medians per (month,
+    cohort); ``interpolated`` averages the two middle values of an even-sized cohort.
     """
     if method == "approx":
         v = F.col("value")
@@ -35,8 +36,8 @@ def cohort_medians(staged: DataFrame, method: str = "approx", accuracy: int = 10
             approx_median(F.when(F.col("is_focus_state"), v), accuracy).alias("state_median"),
             approx_median(v, accuracy).alias("national_median"),
         )
-    if method != "exact":
-        raise ValueError(f"unknown median method {method!r}; use 'approx' or 'exact'")
+    if method not in ("exact", "discrete", "interpolated"):
+        raise ValueError(f"unknown median method {method!r}; use approx, exact, discrete or interpolated")
     tags = F.array_compact(
         F.array(
             F.when(F.col("is_focus_metro"), F.lit(COHORTS[0])),
@@ -46,7 +47,8 @@ def cohort_medians(staged: DataFrame, method: str = "approx", accuracy: int = 10
     )
     tagged = staged.select("month", "value", F.explode(tags).alias("cohort"))
     # Groups are months times three cohorts: a bound that does not grow with the data.
-    med = exact_lower_median(tagged, ["month", "cohort"], "value", "median", few_groups=True)
+    pick = exact_interpolated_median if method == "interpolated" else exact_lower_median
+    med = pick(tagged, ["month", "cohort"], "value", "median", few_groups=True)
     return med.groupBy("month").agg(
         *[F.max(F.when(F.col("cohort") == F.lit(c), F.col("median"))).alias(c) for c in COHORTS]
     )

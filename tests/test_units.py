@@ -259,3 +259,11 @@ def test_report_fails_on_fail_only(spark):
     failed = spark.createDataFrame([("rows_growth", "FAIL", 1.0, 2.0, "")], REPORT_SCHEMA)
     with pytest.raises(qa.ValidationFailed):
         qa.assert_passed(failed)
+
+
+def test_cohort_medians_interpolated(staged):
+    med = by(bm.cohort_medians(staged, "interpolated"), "month")
+    # January: focus 100000 and 200000 average to 150000; March nation: 121000 and 300000
+    assert med[(d("2020-01-31"),)].focus_median == 150000
+    assert med[(d("2020-03-31"),)].national_median == 210500
+    assert med[(d("2020-02-29"),)].focus_median == 110000
