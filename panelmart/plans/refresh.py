@@ -104,7 +104,8 @@ def validate(
     """Row counts, median reconciliation against the raw file, swings and county enrichment.
 
     The swing rows and the county-enriched extract are written next to the other extracts.
-    The report is stored; a FAIL raises when ``fail_on_error`` is set and is logged otherwise.
+    The report is stored with a one-row ``report_status`` verdict (PASS or FAIL and the failed
+    checks); a FAIL raises when ``fail_on_error`` is set and is logged otherwise.
     """
     counts = qa.report_rows_from_counts(qa.row_count_checks(built.count_pairs()))
     exact = qa.exact_spot_medians(zip_wide(spark, source_dir), cfg.spot_months, cfg.floor)
@@ -125,6 +126,12 @@ def validate(
         [counts, medians, qa.swing_check(swings_back, cfg.swing_limit), qa.core_county_check(enriched_back)]
     )
     report = materialize(report, join(root, "report"))
+    # One-row verdict next to the report, replaced on every run, for schedulers to poll.
+    status = report.agg(
+        F.when(F.count_if(F.col("status") == "FAIL") > 0, F.lit("FAIL")).otherwise(F.lit("PASS")).alias("status"),
+        F.sort_array(F.collect_set(F.when(F.col("status") == "FAIL", F.col("check")))).alias("failed_checks"),
+    )
+    materialize(status, join(root, "report_status"))
     failed = qa.failed_checks(report)
     if failed:
         if fail_on_error:

@@ -93,6 +93,8 @@ def test_corrupted_extract_fails_the_row_count(spark, sf001, scratch):
     assert counts["growth"] == "FAIL"
     with pytest.raises(qa.ValidationFailed):
         refresh.validate(spark, sf001, out, built, fail_on_error=True)
+    verdict = spark.read.parquet(os.path.join(out, "report_status")).first()
+    assert verdict.status == "FAIL" and "rows_growth" in verdict.failed_checks
 
 
 def test_stream_ingest_survives_restart_and_cross_batch_copies(spark, sf001, scratch):
