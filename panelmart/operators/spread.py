@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,20 @@ def align_series(
     )
 
 
+def align_frames(
+    frames: Mapping[str, DataFrame], on: Sequence[str] = ("metro", "month"), value: str = "value"
+) -> DataFrame:
+    """Align separate series frames (each ``on`` plus ``value``) into one row per key.
+
+    The same result as chaining full outer joins with merged keys, one column per frame named
+    after it, planned as a tagged union and one aggregation instead of a join per frame.
+    """
+    tagged = [
+        df.select(*on, F.lit(name).alias("measure"), F.col(value).alias("value")) for name, df in frames.items()
+    ]
+    return align_series(reduce(DataFrame.unionByName, tagged), list(frames), on)
+
+
 def select_regions(df: DataFrame, names: Sequence[str], col: str = "metro") -> DataFrame:
     """Keep rows whose region is one of ``names``, matched exactly."""
     return df.where(F.col(col).isin(list(names)))

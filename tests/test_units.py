@@ -267,3 +267,16 @@ def test_cohort_medians_interpolated(staged):
     assert med[(d("2020-01-31"),)].focus_median == 150000
     assert med[(d("2020-03-31"),)].national_median == 210500
     assert med[(d("2020-02-29"),)].focus_median == 110000
+
+
+def test_align_frames_matches_full_outer_joins(spark):
+    a = spark.createDataFrame([("x", 1, 1.0), ("x", 2, 2.0)], "metro string, month int, value double")
+    b = spark.createDataFrame([("x", 2, 20.0), ("y", 3, 30.0)], "metro string, month int, value double")
+    c = spark.createDataFrame([("x", 1, 100.0)], "metro string, month int, value double")
+    got = sorted(tuple(r) for r in sp.align_frames({"a": a, "b": b, "c": c}).collect())
+    joined = (
+        a.withColumnRenamed("value", "a")
+        .join(b.withColumnRenamed("value", "b"), ["metro", "month"], "full")
+        .join(c.withColumnRenamed("value", "c"), ["metro", "month"], "full")
+    )
+    assert got == sorted(tuple(r) for r in joined.select("metro", "month", "a", "b", "c").collect())
