@@ -133,8 +133,16 @@ def step_change(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT
 
 
 def latest_period(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The growth mart's rows for its latest month (or ``cfg.as_of``)."""
-    return ins.latest_period(growth_of(spark, source_dir, cfg), cfg.as_of)
+    """The growth mart's rows for its latest month (or ``cfg.as_of``).
+
+    The mart holds exactly the staged rows, so the latest month is read from the staged panel,
+    and the windows run only for zips with a row in that month.
+    """
+    staged = staged_of(spark, source_dir, cfg)
+    month = ins.latest_period(staged.select("zip_code", "month"), cfg.as_of)
+    zips = month.select("zip_code").distinct()
+    growth = gr.growth_mart(staged.join(zips, "zip_code", "left_semi"), cfg)
+    return growth.join(F.broadcast(month.select("month").distinct()), "month", "left_semi").select(*growth.columns)
 
 
 def area_select(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
