@@ -178,6 +178,8 @@ def order_statistics(
         return base.join(side, keys).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
 
     for _ in range(max_levels if large else 0):
+        # One row per group: writing it keeps each level's plan from repeating the ones before.
+        target = stash(target)
         if _largest_open_bucket(target) <= max_candidates:
             break
         cand = candidates(target.where(F.col("_hi") > F.col("_lo")).select(*gkeys, "_lo", "_hi"))
