@@ -26,7 +26,7 @@ from panelmart.operators import quality as qa
 from panelmart.operators import reshape as rs
 from panelmart.operators import spread as sp
 from panelmart.operators.staging import stage
-from panelmart.plans.inputs import focus_state_rows, staged_of, zip_wide
+from panelmart.plans.inputs import focus_state_rows, metro_long_of, staged_of, zip_wide
 from panelmart.sources import extracts as ex
 from panelmart.sources.tables import join, materialize
 from panelmart.sources.wide import COUNTY_TABLE, CUTS_TABLE, LIST_TABLE, SALE_TABLE, read_table
@@ -74,13 +74,15 @@ def build_marts_and_extracts(
 ) -> BuiltMarts:
     """Write the growth, benchmark and spread marts, then their three CSV extracts.
 
-    Without a staged panel or metro table given, the long panels are ingested and stored
-    first, so the raw wide files are parsed once and every mart scans the stored panel.
+    Without a staged panel given, the long zip panel is stored first, so the raw zip file is
+    parsed once and both zip marts scan the stored panel. The metro series feed one small mart,
+    so without a metro table they are read from the raw files directly.
     """
-    if staged is None or metro_long is None:
-        panel, stored_metro = ingest_panels(spark, source_dir, root)
-        staged = staged if staged is not None else stage(panel, cfg)
-        metro_long = metro_long if metro_long is not None else stored_metro
+    if staged is None:
+        panel = materialize(rs.zip_panel(zip_wide(spark, source_dir)), join(root, "panels", "zip_panel"))
+        staged = stage(panel, cfg)
+    if metro_long is None:
+        metro_long = metro_long_of(spark, source_dir)
     growth = materialize(gr.growth_mart(staged, cfg), join(root, "marts", "zip_growth"))
     benchmark = materialize(bm.benchmark_mart(staged, cfg), join(root, "marts", "benchmark"))
     spread = materialize(
