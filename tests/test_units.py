@@ -280,3 +280,18 @@ def test_align_frames_matches_full_outer_joins(spark):
         .join(c.withColumnRenamed("value", "c"), ["metro", "month"], "full")
     )
     assert got == sorted(tuple(r) for r in joined.select("metro", "month", "a", "b", "c").collect())
+
+
+def test_spot_read_rejects_a_missing_month(spark):
+    with pytest.raises(HeaderError):
+        qa.spot_month_read(zip_wide(spark), ["2019-12-31"])
+
+
+def test_wide_csv_with_an_unknown_header_is_rejected(spark, scratch):
+    # Made-up download whose layout gained a notes column.
+    path = os.path.join(scratch, "wide_bad.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("RegionID,RegionName,State,Metro,CountyName,2020-01-31,Notes\n1,501,AA,,X County,100000,n/a\n")
+    wide = read_wide_csv(spark, path)
+    with pytest.raises(HeaderError):
+        rs.zip_panel(wide)
