@@ -295,3 +295,11 @@ def test_wide_csv_with_an_unknown_header_is_rejected(spark, scratch):
     wide = read_wide_csv(spark, path)
     with pytest.raises(HeaderError):
         rs.zip_panel(wide)
+
+
+def test_latest_period_as_of_picks_that_month_only(staged):
+    mart = gr.growth_mart(staged, CFG)
+    march = ins.latest_period(mart, "2020-03-31").collect()
+    assert {r.month for r in march} == {d("2020-03-31")}
+    assert {r.zip_code for r in march} == {"30001", "30002", "31003", "00501"}
+    assert ins.latest_period(mart, "2019-12-31").count() == 0
