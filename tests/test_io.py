@@ -129,3 +129,10 @@ def test_dashboard_files_hold_what_each_dataset_job_returns(spark, sf01, scratch
         "benchmark_long": jobs.benchmark_long(spark, sf01).count(),
     }
     assert written == expected
+
+
+def test_stream_job_rerun_resumes_without_duplicates(spark, sf001, scratch):
+    out = os.path.join(scratch, "stream-job")
+    first = jobs.zip_panel_stream_ingest(spark, sf001, out_dir=out).count()
+    second = jobs.zip_panel_stream_ingest(spark, sf001, out_dir=out).count()
+    assert first == second == jobs.panel_of(spark, sf001).count()
