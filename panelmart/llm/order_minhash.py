@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from panelmart.llm.text import mix, powers
+from panelmart.llm.text import mix, runs_of
 
 K = 12
 HASHES = 64
@@ -26,16 +26,7 @@ def _kmers(data: np.ndarray, k: int) -> np.ndarray:
     if len(data) < k:
         data = np.concatenate([data, np.zeros(k - len(data), dtype=np.uint8)])
     n = len(data) - k + 1
-    # Runs of 1, 2, 4, ... bytes are hashed from pairs of half as long ones and add up to k.
-    table = powers(k)
-    runs, hashes, done = data + np.uint64(1), np.zeros(n, dtype=np.uint64), 0
-    for bit in range(k.bit_length()):
-        if k >> bit & 1:
-            hashes += runs[done : done + n] * table[done]
-            done += 1 << bit
-        if done < k:
-            runs = runs[: -(1 << bit)] + runs[1 << bit :] * table[1 << bit]
-    hashes = mix(hashes)
+    hashes = runs_of(data + np.uint64(1), k)
     # Sorting (hash, place) brings equal k-mers together in text order, which numbers them.
     bits = np.uint64(max(1, int(n - 1).bit_length()))
     place = np.arange(n, dtype=np.uint64)

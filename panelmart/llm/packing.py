@@ -146,8 +146,10 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int =
         encoder = shared_encoder(ranks)
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py() or "") + end
+            docs, texts = (c.to_pylist() for c in batch.columns)
+            encoded = (ids for k in range(0, len(texts), 500) for ids in encoder.encode([t or "" for t in texts[k : k + 500]]))
+            for doc, ids in zip(docs, encoded):
+                ids += end
                 total = len(ids) // 4
                 cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
                 rows += [(doc, k, a, b - a, crc32(ids[4 * a : 4 * b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]

@@ -156,18 +156,20 @@ class PieceModel:
         return [joined[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
 
     def encode(self, texts: Sequence[str], remember: int = 400_000) -> list[np.ndarray]:
-        """Ids of every whole text. Up to ``remember`` words are kept for the next call."""
+        """Ids of every whole text. The first ``remember`` words met are kept for later calls."""
         spaced = [_SPACED_WORD.findall(" " + t) if self.splits else [" " + t] for t in texts]
         spaced = [s if t else [] for s, t in zip(spaced, texts)]
         new = list({w for s in spaced for w in s if w not in self._known})
-        if len(self._known) + len(new) > remember:
-            self._known.clear()
-            new = list({w for s in spaced for w in s})
+        full = len(self._known) >= remember
         for k in range(0, len(new), 4_000):
             part = new[k : k + 4_000]
             self._known.update(zip(part, self.encode_words(part)))
-        known = self._known.__getitem__
-        return [np.frombuffer(b"".join(map(known, s)), dtype=np.int32) for s in spaced]
+        known = self._known
+        out = [np.frombuffer(b"".join([known[w] for w in s]), dtype=np.int32) for s in spaced]
+        if full:
+            for w in new:
+                del known[w]
+        return out
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of ids; the marker that opens every encoded text is left out."""

@@ -49,9 +49,13 @@ def chunks(column: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Iter
         return
     _, ends, data = column.buffers()
     offsets = np.frombuffer(ends, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
-    buf = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
+    yield from cut(np.frombuffer(data or b"", dtype=np.uint8), offsets, limit)
+
+
+def cut(buf: np.ndarray, offsets: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
+    """Split texts that lie one after another in ``buf`` into chunks of about ``limit`` bytes."""
     first = 0
-    while first < len(column):
+    while first < len(offsets) - 1:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1)
         yield Chunk(first, buf[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
@@ -101,24 +105,41 @@ def words(chunk: Chunk, separators: np.ndarray = WHITE_SPACE) -> Words:
     return Words(start, end, row, mix(hashes + length.astype(np.uint64) * _BASE))
 
 
+def runs_of(values: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` successive values; runs of 1, 2, 4, ... values add up to it."""
+    n = len(values) - size + 1
+    if n <= 0:
+        return np.zeros(0, dtype=np.uint64)
+    table = powers(size)
+    part, total, done = values, np.zeros(n, dtype=np.uint64), 0
+    for bit in range(size.bit_length()):
+        if size >> bit & 1:
+            total += part[done : done + n] * table[done]
+            done += 1 << bit
+        if done < size:
+            part = part[: -(1 << bit)] + part[1 << bit :] * table[1 << bit]
+    return mix(total)
+
+
+def smallest_of(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of every ``size`` successive values."""
+    width = 1
+    while 2 * width <= size:
+        values = np.minimum(values[:-width], values[width:])
+        width *= 2
+    return np.minimum(values[: len(values) - (size - width)], values[size - width :])
+
+
 def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every run of ``size`` words of one text, with their rows.
+    """Rows and hashes of every run of ``size`` words of one text.
 
     A text with fewer words, but at least one, has a single shingle of all its words.
     """
-    if not len(found.row):
-        return found.row, found.hash
-    table = powers(size)
-    n = len(found.hash)
-    hashes = np.zeros(n, dtype=np.uint64)
-    for k in range(size):
-        part = found.hash[k:] * table[k]
-        same = found.row[k:] == found.row[: n - k]
-        hashes[: n - k] += np.where(same, part, np.uint64(0))
-    whole = np.zeros(n, dtype=bool)
-    if n >= size:
-        whole[: n - size + 1] = found.row[size - 1 :] == found.row[: n - size + 1]
-    first = np.ones(n, dtype=bool)
-    first[1:] = found.row[1:] != found.row[:-1]
-    keep = whole | first
-    return found.row[keep], mix(hashes[keep])
+    row, hashes = found.row, found.hash
+    whole = row[size - 1 :] == row[: len(row) - size + 1] if len(row) >= size else np.zeros(0, dtype=bool)
+    first = np.flatnonzero(np.diff(row, prepend=-1))
+    length = np.diff(np.append(first, len(row)))
+    short = np.flatnonzero(length < size)
+    few = [mix(np.bitwise_xor.reduce(hashes[a : a + n] * powers(size)[:n], keepdims=True)) for a, n in zip(first[short], length[short])]
+    rows = np.concatenate([row[: len(whole)][whole], row[first[short]]])
+    return rows, np.concatenate([runs_of(hashes, size)[whole], *few])
