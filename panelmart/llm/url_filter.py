@@ -67,14 +67,19 @@ class UrlModel:
     def score(self, host: str, path: str) -> float:
         """Probability that a URL should be blocked."""
         found = _features(host, path, len(self.weights))
-        margin = self.intercept + self.weights[found].sum() / max(1.0, np.sqrt(len(found)))
+        margin = self.intercept + self.weights[found].sum()
         return float(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
 
 
 def fit_urls(
-    labelled: Sequence[tuple[str, str, bool]], buckets: int = 1 << 18, rounds: int = 300, penalty: float = 1e-3, step: float = 0.1
+    labelled: Sequence[tuple[str, str, bool]], buckets: int = 1 << 18, rounds: int = 500, penalty: float = 1e-3, step: float = 0.02,
+    blocked_share: float = 0.2,
 ) -> UrlModel:
-    """Fit on (host, path, blocked) rows by gradient descent; both classes weigh the same."""
+    """Fit on (host, path, blocked) rows by gradient descent.
+
+    Both classes weigh the same, whatever the table's mix; ``blocked_share`` is the share of
+    URLs to block that is expected where the model is used.
+    """
     rows = [_features(host, path, buckets) for host, path, _ in labelled]
     y = np.array([blocked for *_, blocked in labelled], dtype=float)
     if not 0 < y.sum() < len(y):
@@ -82,19 +87,18 @@ def fit_urls(
     size = np.array([len(r) for r in rows])
     used, term = np.unique(np.concatenate(rows), return_inverse=True)
     row = np.repeat(np.arange(len(y)), size)
-    value = 1 / np.sqrt(np.maximum(size, 1))[row]
     balance = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
     weights, intercept = np.zeros(len(used)), 0.0
     velocity, drift = np.zeros(len(used)), 0.0
     for _ in range(rounds):
-        margin = np.bincount(row, weights[term] * value, len(y)) + intercept
+        margin = np.bincount(row, weights[term], len(y)) + intercept
         gap = (1 / (1 + np.exp(-margin)) - y) * balance
-        velocity = 0.9 * velocity - step * 20 * (np.bincount(term, gap[row] * value, len(used)) + penalty * weights)
+        velocity = 0.9 * velocity - step * (np.bincount(term, gap[row], len(used)) + penalty * weights)
         drift = 0.9 * drift - step * gap.sum()
         weights, intercept = weights + velocity, intercept + drift
     out = np.zeros(buckets)
     out[used] = weights
-    return UrlModel(out, intercept)
+    return UrlModel(out, intercept + float(np.log(blocked_share / (1 - blocked_share))))
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), id_column: str = "page_id", url_column: str = "url") -> DataFrame:
