@@ -37,8 +37,8 @@ RAW_ID_NAMES: dict[str, str] = {
     "CountyName": "county_name",
 }
 
-_MONTH_HEADER = re.compile(r"^m_(\d{4})_(\d{2})_(\d{2})$")
-_ISO_HEADER = re.compile(r"^(\d{4})-(\d{2})-(\d{2})$")
+_MONTH_HEADER = re.compile(r"m_([0-9]{4})_([0-9]{2})_([0-9]{2})")
+_ISO_HEADER = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})")
 
 
 class HeaderError(ValueError):
@@ -47,7 +47,7 @@ class HeaderError(ValueError):
 
 def parse_month_header(name: str) -> dt.date | None:
     """The date named by ``m_YYYY_MM_DD``, or None if the header is not a real day."""
-    m = _MONTH_HEADER.match(name)
+    m = _MONTH_HEADER.fullmatch(name)
     if not m:
         return None
     try:
@@ -67,7 +67,7 @@ def normalize_raw_header(name: str) -> str:
     """Map a raw download header (``RegionName``, ``2000-01-31``) to the library's name."""
     if name in RAW_ID_NAMES:
         return RAW_ID_NAMES[name]
-    m = _ISO_HEADER.match(name)
+    m = _ISO_HEADER.fullmatch(name)
     if m:
         return f"m_{m.group(1)}_{m.group(2)}_{m.group(3)}"
     return name

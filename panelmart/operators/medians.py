@@ -11,9 +11,9 @@ counts rows per (group, bucket), which map-side aggregation shrinks before the s
 
 1. bucket every value on a fixed logarithmic grid, count rows per bucket and keep the one
    bucket per group that holds the wanted rank;
-2. while that bucket is still large, re-bucket only its rows on a linear grid between its
-   smallest and largest value, again keeping the bucket holding the rank;
-3. rank the few rows left in the final bucket and take the wanted one.
+2. re-bucket only that bucket's rows on a linear grid between its smallest and largest value,
+   again keeping the bucket holding the rank;
+3. count the distinct values left in it and take the one that holds the rank.
 
 Bucketing is monotone in the value, so the rank of a bucket's rows is the rows below it plus
 their order inside it. The answer is exact and does not depend on partitioning or row order.
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,61 +60,31 @@ def _keep_target_bucket(hist: DataFrame, gkeys: list[str]) -> DataFrame:
     )
 
 
-def _optimized_plan(df: DataFrame):
-    """The JVM optimized plan, or None where the session does not expose it (Spark Connect)."""
-    try:
-        return df._jdf.queryExecution().optimizedPlan()
-    except AttributeError:
-        return None
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate for ``df``; no job runs. 0 when it is not available."""
-    plan = _optimized_plan(df)
-    return int(plan.stats().sizeInBytes()) if plan is not None else 0
-
-
-_DERIVED_NODES = ("Aggregate", "Generate", "Expand", "Join", "Window", "Union")
-
-
-def is_derived(df: DataFrame) -> bool:
-    """True when ``df`` is more than a scan with filters and projections, so rescanning it
-    would repeat shuffles or row expansion."""
-    plan = _optimized_plan(df)
-    if plan is None:
-        return True
-    text = plan.toString()
-    return any(node in text for node in _DERIVED_NODES)
-
-
 def stash(df: DataFrame) -> DataFrame:
-    """Write ``df`` once as Parquet under the session's checkpoint folder and scan it back.
+    """Write ``df`` once as Parquet in shared storage and scan it back.
 
     Unlike an eager ``checkpoint()``, which computes its input twice (once to count, once to
-    write) unless it is cached, this computes it once. The folder is the shared one the cluster
-    names in ``spark.checkpoint.dir``; without one, ``df`` is returned unchanged.
+    write) unless it is cached, this computes it once. The folder is the one the session names
+    for checkpoints, or else its warehouse, where jobs keep their outputs too.
     """
+    spark = df.sparkSession
     try:
-        root = df.sparkSession.sparkContext.getCheckpointDir()
+        root = spark.sparkContext.getCheckpointDir()
     except Exception:
-        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        return df
+        root = None
+    root = root or spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     path = f"{root.rstrip('/')}/panelmart-stash/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def _largest_open_bucket(target: DataFrame) -> int:
-    """The most candidates any group still has in a bucket of unequal values.
-
-    Only this one number reaches the Spark driver.
-    """
-    open_ = target.where(F.col("_hi") > F.col("_lo"))
-    return open_.agg(F.max("_c")).first()[0] or 0
+    return spark.read.parquet(path)
 
 
-SMALL_INPUT_BYTES = 256 * 1024 * 1024
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], small: bool = False) -> DataFrame:
+    """Inner join in which NULL keys match each other; the keys stay once."""
+    other = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    same = F.lit(True)
+    for key in keys:
+        same &= left[key].eqNullSafe(other[f"_r_{key}"])
+    return left.join(F.broadcast(other) if small else other, same).drop(*[f"_r_{key}" for key in keys])
 
 
 def order_statistics(
@@ -121,31 +92,21 @@ def order_statistics(
     keys: Sequence[str],
     value: str,
     ranks: Mapping[str, RankRule],
-    max_candidates: int = 100_000,
-    max_levels: int = 6,
     buckets: int = 4096,
     cells_per_octave: int = 64,
-    small_input_bytes: int = SMALL_INPUT_BYTES,
     few_groups: bool = False,
 ) -> DataFrame:
     """Exact order statistics per group: ``keys..., n, <name>...`` for each rank rule.
 
     ``ranks`` maps an output name to a rule giving a 1-based rank from the group size ``n``.
     Rows whose value is NULL or NaN must be removed by the caller. Groups without rows are
-    absent.
-
-    The input is read by several passes, so unless it is already a plain scan, its narrow
-    ``(keys, value)`` projection is first written once to the session's checkpoint folder and
-    the passes scan that instead of repeating the input's shuffles.
+    absent; a NULL key is a group like any other.
 
-    The first pass buckets values on a logarithmic grid (1.1% wide cells by default) and keeps,
-    per group, the bucket holding the wanted rank. A bucket whose values are all equal answers
-    at once. For a large input (the optimizer estimates more than ``small_input_bytes``),
-    while some group's open bucket still holds more than ``max_candidates`` rows,
-    that bucket is split into ``buckets`` equal cells, each split narrowing it 4096-fold; a
-    one-number aggregate decides whether to split again. The final ranking therefore never sees
-    more than ``max_candidates`` rows per group on a large input, and never more than the input
-    itself on a small one, where the whole computation stays a single lazy plan.
+    The narrow ``(keys, value)`` input is written once, since three passes read it. The first
+    counts values on a logarithmic grid (1.1% wide cells by default), the second splits the
+    cell with the wanted rank into ``buckets`` equal ones, and the last ranks the distinct
+    values of one of those by their counts. Every pass combines counts before its shuffle, so
+    a group may hold any share of the rows, and repeated values cost nothing.
 
     Set ``few_groups`` when the number of groups has a known small bound (months, or the top-N
     peers times months): the per-group bucket table is then broadcast to the scan instead of
@@ -153,14 +114,10 @@ def order_statistics(
     """
     keys = list(keys)
     gkeys = [*keys, "_t"]
-    base = df.select(*keys, F.col(value).cast("double").alias("_v"))
-    large = estimated_bytes(base) > small_input_bytes
-    if large or is_derived(base):
-        base = stash(base)
+    base = stash(df.select(*keys, F.col(value).cast("double").alias("_v")))
+    counted = [F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")]
 
-    hist = base.groupBy(*keys, _log_bucket(F.col("_v"), cells_per_octave).alias("_b")).agg(
-        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
-    )
+    hist = base.groupBy(*keys, _log_bucket(F.col("_v"), cells_per_octave).alias("_b")).agg(*counted)
     hist = hist.withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
     targets = F.array(
         *[
@@ -173,32 +130,23 @@ def order_statistics(
     )
     target = _keep_target_bucket(hist, gkeys)
 
-    def candidates(t: DataFrame) -> DataFrame:
-        side = F.broadcast(t) if few_groups else t
-        return base.join(side, keys).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-
-    for _ in range(max_levels if large else 0):
-        # One row per group: writing it keeps each level's plan from repeating the ones before.
-        target = stash(target)
-        if _largest_open_bucket(target) <= max_candidates:
-            break
-        cand = candidates(target.where(F.col("_hi") > F.col("_lo")).select(*gkeys, "_lo", "_hi"))
-        width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
-        cell = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1))
-        split = cand.groupBy(*gkeys, cell.alias("_b")).agg(
-            F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
-        )
-        split = split.join(
-            target.select(*gkeys, "_n", "_k", F.col("_below").alias("_below0")), gkeys
-        )
-        settled = target.where(F.col("_hi") == F.col("_lo"))
-        target = settled.unionByName(_keep_target_bucket(split, gkeys))
-
-    settled = target.where(F.col("_hi") == F.col("_lo")).select(*gkeys, "_n", F.col("_lo").alias("_v"))
-    open_ = target.where(F.col("_hi") > F.col("_lo")).drop("_c")
-    pos = F.row_number().over(Window.partitionBy(*gkeys).orderBy("_v"))
-    ranked = candidates(open_).withColumn("_pos", F.col("_below") + pos)
-    picked = ranked.where(F.col("_pos") == F.col("_k")).select(*gkeys, "_n", "_v").unionByName(settled)
+    def within(chosen: DataFrame) -> DataFrame:
+        return _join(base, chosen, keys, few_groups).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+
+    open_ = target.where(F.col("_hi") > F.col("_lo")).select(*gkeys, "_n", "_k", F.col("_below").alias("_below0"), "_lo", "_hi")
+    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
+    cell = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1))
+    split = within(open_).groupBy(*gkeys, "_n", "_k", "_below0", cell.alias("_b")).agg(*counted)
+    finer = _keep_target_bucket(split, gkeys)
+
+    values = within(finer.where(F.col("_hi") > F.col("_lo"))).groupBy(*gkeys, "_n", "_k", F.col("_below").alias("_below0"), F.col("_v").alias("_b")).agg(*counted)
+    picked = reduce(
+        DataFrame.unionByName,
+        [
+            t.where(F.col("_hi") == F.col("_lo")).select(*gkeys, "_n", F.col("_lo").alias("_v"))
+            for t in (target, finer, _keep_target_bucket(values, gkeys))
+        ],
+    )
     return picked.groupBy(*keys).agg(
         F.max("_n").cast("bigint").alias("n"),
         *[F.max(F.when(F.col("_t") == F.lit(name), F.col("_v"))).alias(name) for name in ranks],

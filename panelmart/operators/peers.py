@@ -75,14 +75,17 @@ def rank_within_period(df: DataFrame, metric: str, period: str = "month", name:
     return df.withColumn(name, F.rank().over(w).cast("bigint"))
 
 
-def metro_growth_rank(medians: DataFrame, lag: int = 12) -> DataFrame:
-    """Growth of each metro's median over ``lag`` rows of its series, ranked within the month.
+def growth_rank(medians: DataFrame, group: str, value: str, lag: int = 12) -> DataFrame:
+    """Growth of each group's median over ``lag`` rows of its series, ranked within the month.
 
-    This is growth of the median, not a median of zip growth. Rows without growth are dropped
-    before ranking.
+    This is growth of the median, not a median of growth. Rows without growth are dropped
+    before ranking. Adds ``growth`` and ``yoy_rank``.
     """
-    prior = F.lag("metro_median", lag).over(series_window("metro"))
-    grown = medians.select(
-        "metro", "month", "metro_median", relative_change("metro_median", prior).alias("metro_yoy")
-    ).where(F.col("metro_yoy").isNotNull())
-    return rank_within_period(grown, "metro_yoy", "month", "yoy_rank")
+    prior = F.lag(value, lag).over(series_window(group))
+    grown = medians.select(group, "month", value, relative_change(value, prior).alias("growth"))
+    return rank_within_period(grown.where(F.col("growth").isNotNull()), "growth", "month", "yoy_rank")
+
+
+def metro_growth_rank(medians: DataFrame, lag: int = 12) -> DataFrame:
+    """Growth and rank of each metro's median, as ``metro_yoy`` and ``yoy_rank``."""
+    return growth_rank(medians, "metro", "metro_median", lag).withColumnRenamed("growth", "metro_yoy")

@@ -20,6 +20,7 @@ from panelmart.operators import peers
 from panelmart.operators import quality as qa
 from panelmart.operators import reshape as rs
 from panelmart.operators import spread as sp
+from panelmart.operators.medians import group_medians
 from panelmart.operators.staging import floor_audit as _floor_audit
 from panelmart.plans import refresh
 from panelmart.plans.inputs import (
@@ -38,7 +39,7 @@ from panelmart.plans.inputs import (
     zip_wide,
 )
 from panelmart.sources import extracts as ex
-from panelmart.sources.tables import join, materialize
+from panelmart.sources.tables import file_status, join, materialize
 from panelmart.sources.wide import (
     COUNTY_TABLE,
     CUTS_TABLE,
@@ -133,16 +134,8 @@ def step_change(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT
 
 
 def latest_period(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The growth mart's rows for its latest month (or ``cfg.as_of``).
-
-    The mart holds exactly the staged rows, so the latest month is read from the staged panel,
-    and the windows run only for zips with a row in that month.
-    """
-    staged = staged_of(spark, source_dir, cfg)
-    month = ins.latest_period(staged.select("zip_code", "month"), cfg.as_of)
-    zips = month.select("zip_code").distinct()
-    growth = gr.growth_mart(staged.join(zips, "zip_code", "left_semi"), cfg)
-    return growth.join(F.broadcast(month.select("month").distinct()), "month", "left_semi").select(*growth.columns)
+    """The growth mart's rows for its latest month (or ``cfg.as_of``)."""
+    return ins.latest_period(growth_of(spark, source_dir, cfg), cfg.as_of)
 
 
 def area_select(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -304,7 +297,7 @@ def swing_outliers(
     swings = qa.find_swings(extract, cfg.swing_limit)
     path = join(root, "extracts", "outliers")
     ex.export_csv(swings, path, ["zip_code", "month"])
-    return spark.read.schema(swings.schema).options(header="true", escape='"').csv(path)
+    return ex.read_extract(spark, path, swings.schema)
 
 
 def county_enrichment(
@@ -316,7 +309,7 @@ def county_enrichment(
     enriched = ins.enrich_counties(extract, read_table(spark, source_dir, COUNTY_TABLE))
     path = join(root, "extracts", "enriched")
     ex.export_csv(enriched, path, ["zip_code", "month"])
-    return spark.read.schema(enriched.schema).options(header="true", escape='"').csv(path)
+    return ex.read_extract(spark, path, enriched.schema)
 
 
 def row_count_check(
@@ -362,6 +355,19 @@ def county_growth(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAU
     return county_growth_of(spark, source_dir, cfg)
 
 
+def county_growth_exact(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """As ``county_growth`` on exact lower medians."""
+    return ins.county_growth(staged_of(spark, source_dir, cfg), cfg.lag, "exact")
+
+
+def state_growth_rank(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Growth of each state's exact median value and its rank among all states within the month."""
+    medians = group_medians(
+        staged_of(spark, source_dir, cfg), ["state", "month"], method="exact", name="state_median", few_groups=True
+    )
+    return peers.growth_rank(medians, "state", "state_median", cfg.lag).withColumnsRenamed({"growth": "state_yoy"})
+
+
 def county_off_peak(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each focus-metro county's latest median against its all-time peak, worst first."""
     return ins.off_peak(county_growth_of(spark, source_dir, cfg))
@@ -413,13 +419,18 @@ def zip_panel_stream_ingest(
     """Build the zip panel from the zip table read as a stream; a rerun resumes from its checkpoint.
 
     The checkpoint sits next to the sink in the output folder, so both survive the session
-    and a later run, in any session, continues where the last one stopped.
+    and a later run, in any session, continues where the last one stopped. A table in one file
+    is replaced whole by each release, so a new file starts a new sink.
     """
-    root = out_root(spark, source_dir, out_dir, "zip_panel_stream_ingest")
+    source = table_path(source_dir, ZIP_TABLE)
+    root = join(out_root(spark, source_dir, out_dir, "zip_panel_stream_ingest"), "stream")
+    status = file_status(spark, source)
+    if status is not None and not status.isDirectory():
+        root = join(root, f"{status.getModificationTime()}-{status.getLen()}")
     return run_panel_stream(
         spark,
-        table_path(source_dir, ZIP_TABLE),
-        join(root, "stream", "zip_panel"),
-        join(root, "stream", "zip_panel_checkpoint"),
+        source,
+        join(root, "zip_panel"),
+        join(root, "zip_panel_checkpoint"),
         max_files_per_trigger,
     )

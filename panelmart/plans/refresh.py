@@ -26,7 +26,7 @@ from panelmart.operators import quality as qa
 from panelmart.operators import reshape as rs
 from panelmart.operators import spread as sp
 from panelmart.operators.staging import stage
-from panelmart.plans.inputs import focus_state_rows, metro_long_of, staged_of, zip_wide
+from panelmart.plans.inputs import focus_state_rows, growth_where, metro_long_of, staged_of, zip_wide
 from panelmart.sources import extracts as ex
 from panelmart.sources.tables import join, materialize
 from panelmart.sources.wide import COUNTY_TABLE, CUTS_TABLE, LIST_TABLE, SALE_TABLE, read_table
@@ -117,12 +117,12 @@ def validate(
     swings = qa.find_swings(extract, cfg.swing_limit)
     swings_path = join(root, "extracts", "outliers")
     ex.export_csv(swings, swings_path, ["zip_code", "month"])
-    swings_back = spark.read.schema(swings.schema).options(header="true", escape='"').csv(swings_path)
+    swings_back = ex.read_extract(spark, swings_path, swings.schema)
 
     enriched = ins.enrich_counties(extract, read_table(spark, source_dir, COUNTY_TABLE))
     enriched_path = join(root, "extracts", "enriched")
     ex.export_csv(enriched, enriched_path, ["zip_code", "month"])
-    enriched_back = spark.read.schema(enriched.schema).options(header="true", escape='"').csv(enriched_path)
+    enriched_back = ex.read_extract(spark, enriched_path, enriched.schema)
 
     report = qa.quality_report(
         [counts, medians, qa.swing_check(swings_back, cfg.swing_limit), qa.core_county_check(enriched_back)]
@@ -178,7 +178,7 @@ def write_dashboard(
     """
     staged = materialize(staged_of(spark, source_dir, cfg), join(root, "dashboard", "_staged"))
     benchmark = materialize(bm.benchmark_mart(staged, cfg), join(root, "dashboard", "_benchmark"))
-    growth = gr.growth_mart(staged, cfg)
+    growth = growth_where(staged, F.coalesce(F.col("is_focus_metro"), F.lit(False)), cfg)
     peaks = materialize(
         ins.off_peak(ins.county_growth(staged, cfg.lag, "approx", cfg.median_accuracy)),
         join(root, "dashboard", "_county_off_peak"),
@@ -197,7 +197,7 @@ def write_dashboard(
     for name, (df, order) in datasets.items():
         path = join(root, "dashboard", name)
         ex.export_csv(df, path, order)
-        back = spark.read.schema(df.schema).options(header="true", escape='"', multiLine="true").csv(path)
+        back = ex.read_extract(spark, path, df.schema)
         counts.append(back.agg(F.count(F.lit(1)).cast("bigint").alias("records")).select(
             F.lit(name).alias("dataset"), F.lit(path).alias("path"), "records"
         ))

@@ -12,20 +12,29 @@ staged AS (
          state = 'RX' AS is_focus_state, starts_with(metro, 'Harlow Bay') AS is_focus_metro
   FROM panel WHERE value > 10000
 ),
-sizes AS (SELECT metro, count(DISTINCT zip_code) AS zip_count FROM staged WHERE metro IS NOT NULL GROUP BY metro),
-top AS (SELECT metro, zip_count, row_number() OVER (ORDER BY zip_count DESC, metro) AS size_rank FROM sizes ORDER BY zip_count DESC, metro LIMIT 50),
-metro_medians AS (
-  SELECT metro, month, quantile_disc(value, 0.5) AS metro_median, count(*) AS zip_rows
-  FROM staged WHERE metro IN (SELECT metro FROM top) GROUP BY metro, month
+zips AS (SELECT metro, count(DISTINCT zip_code) AS n FROM staged WHERE metro IS NOT NULL GROUP BY metro),
+peers AS (
+  SELECT one.metro FROM zips one
+  LEFT JOIN zips ahead ON ahead.n > one.n OR (ahead.n = one.n AND ahead.metro < one.metro)
+  GROUP BY one.metro HAVING count(ahead.metro) < 50
 ),
-grown AS (
-  SELECT metro, month, metro_median,
-         (metro_median - lag(metro_median, 12) OVER w) / NULLIF(lag(metro_median, 12) OVER w, 0) AS metro_yoy
-  FROM metro_medians WINDOW w AS (PARTITION BY metro ORDER BY month)
+placed AS (
+  SELECT metro, month, value, row_number() OVER (PARTITION BY metro, month ORDER BY value) AS place,
+         count(*) OVER (PARTITION BY metro, month) AS n
+  FROM staged SEMI JOIN peers USING (metro)
+),
+middles AS (
+  SELECT metro, month, value AS metro_median, row_number() OVER (PARTITION BY metro ORDER BY month) AS nth
+  FROM placed WHERE place = (n + 1) // 2
+),
+changes AS (
+  SELECT this.metro, this.month, this.metro_median, this.metro_median / year_ago.metro_median - 1 AS metro_yoy
+  FROM middles this JOIN middles year_ago ON year_ago.metro = this.metro AND year_ago.nth = this.nth - 12
 ),
 ranked AS (
-  SELECT metro, month, metro_median, metro_yoy, rank() OVER (PARTITION BY month ORDER BY metro_yoy DESC) AS yoy_rank
-  FROM grown WHERE metro_yoy IS NOT NULL
+  SELECT one.metro, one.month, one.metro_median, one.metro_yoy, 1 + count(better.metro) AS yoy_rank
+  FROM changes one LEFT JOIN changes better ON better.month = one.month AND better.metro_yoy > one.metro_yoy
+  GROUP BY one.metro, one.month, one.metro_median, one.metro_yoy
 ),
 cohorts AS (
   SELECT month,

@@ -31,6 +31,14 @@ def join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])
 
 
+def file_status(spark: SparkSession, path: str):
+    """What the path's own file system says about it (``isDirectory``, ``getLen``,
+    ``getModificationTime``), or None if nothing is there. Works for any URI Spark can read."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(at) if files.exists(at) else None
+
+
 def materialize(
     df: DataFrame,
     path: str,

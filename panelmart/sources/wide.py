@@ -6,7 +6,7 @@ import datetime as dt
 import os
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 from panelmart.functions.periods import (
@@ -15,6 +15,7 @@ from panelmart.functions.periods import (
     month_column_name,
     normalize_raw_header,
 )
+from panelmart.sources.tables import file_status
 
 ZIP_TABLE = "zip_home_values"
 SALE_TABLE = "metro_sale_prices"
@@ -32,10 +33,23 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A named Parquet table of the source directory; columns are pruned lazily by the caller."""
+    """A named table of the source directory; columns are pruned lazily by the caller.
+
+    Where there is no ``<name>.parquet`` but a ``<name>.csv``, the raw download is read instead.
+    """
+    raw = f"{source_dir.rstrip('/')}/{name}.csv"
+    if file_status(spark, table_path(source_dir, name)) is None and file_status(spark, raw) is not None:
+        return read_wide_csv(spark, raw) if name in WIDE_TABLES else _csv_reader(spark).csv(raw)
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    """Quotes inside fields are doubled, and a quoted field may hold line breaks and outer spaces."""
+    return spark.read.options(
+        header="true", escape='"', multiLine="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+    )
+
+
 def wide_csv_schema(header: Sequence[str]) -> T.StructType:
     """Declared types for a wide CSV: identifiers as text (ids as BIGINT), months as DOUBLE.
 
@@ -61,17 +75,11 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     headers (``RegionName``, ``2000-01-31``) are renamed to the library's names. Only the
     header line is read on the Spark driver.
     """
-    header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+    header = _csv_reader(spark).csv(path).columns
     if not header:
         raise HeaderError(f"{path}: empty header")
     schema = wide_csv_schema(header)
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    return _csv_reader(spark).schema(schema).option("mode", "FAILFAST").csv(path)
 
 
 def dedupe_regions(wide: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelmart.functions.periods import ID_COLUMNS, month_columns
 from panelmart.operators.reshape import zip_panel
+from panelmart.sources.tables import file_status
 
 
 def _stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -23,7 +24,8 @@ def _stream_source(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    status = file_status(spark, path)
+    if status is not None and not status.isDirectory():
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder or ".")
     return reader.parquet(path)

@@ -136,3 +136,56 @@ def test_stream_job_rerun_resumes_without_duplicates(spark, sf001, scratch):
     first = jobs.zip_panel_stream_ingest(spark, sf001, out_dir=out).count()
     second = jobs.zip_panel_stream_ingest(spark, sf001, out_dir=out).count()
     assert first == second == jobs.panel_of(spark, sf001).count()
+
+
+def _padded_source(spark, sf001, scratch) -> str:
+    """The tables with a county and a metro name made up to hold outer spaces and a line break."""
+    from pyspark.sql import functions as F
+
+    folder = tempfile.mkdtemp(prefix="padded-", dir=scratch)
+    for name in ("metro_sale_prices", "metro_list_prices", "metro_price_cuts", "core_counties", "zip_home_values"):
+        table = spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
+        if name == "zip_home_values":
+            odd = F.col("region_id") % 5 == 0
+            table = table.withColumns({
+                "county_name": F.when(odd, F.concat(F.lit("  "), "county_name", F.lit("\nEast "))).otherwise(F.col("county_name")),
+                "metro": F.when(odd, F.concat("metro", F.lit("\n "))).otherwise(F.col("metro")),
+            })
+        table.coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_every_extract_keeps_spaces_and_line_breaks(spark, sf001, scratch):
+    source = _padded_source(spark, sf001, scratch)
+    mart = jobs.zip_growth_mart(spark, source).where("is_focus_state")
+    rows = sorted((r.zip_code, r.month, r.county, r.metro) for r in mart.collect())
+    for job in (jobs.focus_state_extract, jobs.county_enrichment, jobs.extract_readback):
+        assert sorted((r.zip_code, r.month, r.county, r.metro) for r in job(spark, source).collect()) == rows
+    counties = {r[2] for r in rows}
+    assert any(c.startswith("  ") and c.endswith("\nEast ") for c in counties if c)
+    assert {r.county for r in jobs.swing_outliers(spark, source).collect()} <= counties
+    report = {r.check: r for r in jobs.extract_validation(spark, source).collect()}
+    assert all(r.status == "PASS" for name, r in report.items() if "row" in name), report
+
+
+def test_stream_reads_uris_and_replaced_files(spark, sf001, scratch):
+    source = tempfile.mkdtemp(prefix="release-", dir=scratch)
+    table = pq.read_table(os.path.join(sf001, "zip_home_values.parquet"))
+    path = os.path.join(source, "zip_home_values.parquet")
+    pq.write_table(table.slice(0, 5), path)
+    before = jobs.zip_panel_stream_ingest(spark, source).count()
+    pq.write_table(table, path)
+    after = jobs.zip_panel_stream_ingest(spark, f"file:{source}").count()
+    assert before < after == jobs.zip_panel_ingest(spark, source).count()
+    folder = tempfile.mkdtemp(prefix="folder-", dir=scratch)
+    spark.read.parquet(path).repartition(3).write.parquet(os.path.join(folder, "zip_home_values.parquet"))
+    assert jobs.zip_panel_stream_ingest(spark, f"file:{folder}").count() == after
+
+
+def test_benchmark_extract_files_are_in_month_order(spark, sf001, scratch):
+    out = tempfile.mkdtemp(prefix="bench-", dir=scratch)
+    rows = jobs.benchmark_extract(spark, sf001, out_dir=out).collect()
+    files = sorted(glob.glob(os.path.join(out, "extracts", "*", "*.csv")))
+    months = [line.split(",")[0] for f in files for line in open(f, encoding="utf-8").read().splitlines()[1:]]
+    assert months == sorted(months)
+    assert months == sorted(str(r.month) for r in rows)

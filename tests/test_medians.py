@@ -75,7 +75,7 @@ def test_sketch_within_one_percent_of_exact(spark, sf01):
 
 
 def test_refinement_path_is_exact(spark):
-    """Force the large-input path: every bucket above two rows is split again."""
+    """Ties, a group of equal values, a NULL key and a group crowded into one narrow cell."""
     from panelmart.operators.medians import lower_rank, order_statistics, upper_rank
 
     rng = random.Random(5)
@@ -83,16 +83,17 @@ def test_refinement_path_is_exact(spark):
     rows += [(1, rng.lognormvariate(12, 1)) for _ in range(2001)]
     rows += [(2, 7.0)] * 500  # one hot group of equal values settles without ranking
     rows += [(3, -1.5)]
+    rows += [(None, float(v)) for v in (5, 1, 9, 7)]
+    rows += [(4, 1e6 + rng.randint(0, 3) / 1e6) for _ in range(4000)] + [(4, 1.0), (4, 2e6)]
     df = spark.createDataFrame(rows, "g int, v double")
     got = {
         r.g: (r.n, r.lo, r.hi)
-        for r in order_statistics(
-            df, ["g"], "v", {"lo": lower_rank, "hi": upper_rank}, max_candidates=2, small_input_bytes=0
-        ).collect()
+        for r in order_statistics(df, ["g"], "v", {"lo": lower_rank, "hi": upper_rank}).collect()
     }
     values: dict[int, list[float]] = {}
     for g, v in rows:
         values.setdefault(g, []).append(v)
+    assert got.keys() == values.keys()
     for g, vs in values.items():
         s = sorted(vs)
         assert got[g] == (len(s), s[(len(s) + 1) // 2 - 1], s[len(s) // 2])

@@ -303,3 +303,30 @@ def test_latest_period_as_of_picks_that_month_only(staged):
     assert {r.month for r in march} == {d("2020-03-31")}
     assert {r.zip_code for r in march} == {"30001", "30002", "31003", "00501"}
     assert ins.latest_period(mart, "2019-12-31").count() == 0
+
+
+def test_month_headers_match_whole_and_in_plain_digits():
+    from panelmart.functions.periods import parse_month_header
+
+    assert parse_month_header("m_2020_01_31") is not None
+    assert parse_month_header("m_2020_01_31\n") is None
+    assert parse_month_header("m_\uff12\uff10\uff12\uff10_01_31") is None
+
+
+def test_exact_county_growth_keeps_a_null_county_and_growth_ranks_share_ties(spark):
+    import datetime as dt
+
+    from panelmart.operators.insights import county_growth
+    from panelmart.operators.peers import growth_rank
+
+    months = [dt.date(2020 + k // 12, k % 12 + 1, 28) for k in range(14)]
+    rows = [("RX", c, m, 100.0 + k, True) for c in (None, "Elm County") for k, m in enumerate(months)]
+    staged = spark.createDataFrame(rows, "state string, county string, month date, value double, is_focus_metro boolean")
+    got = county_growth(staged, method="exact").collect()
+    assert len(got) == 28
+    last = {r.county: r.county_yoy for r in got if r.month == months[-1]}
+    assert last == {None: pytest.approx(12 / 101), "Elm County": pytest.approx(12 / 101)}
+    medians = [(g, m, base * (1 + k)) for g, base in (("a", 1.0), ("b", 2.0)) for k, m in enumerate(months)]
+    medians += [("c", m, 5.0) for m in months]
+    ranks = growth_rank(spark.createDataFrame(medians, "g string, month date, v double"), "g", "v").collect()
+    assert {(r.g, r.yoy_rank) for r in ranks} == {("a", 1), ("b", 1), ("c", 3)}
