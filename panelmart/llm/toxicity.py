@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelmart.llm.store import stored
 from panelmart.llm.text import Chunk, chunks, words
 
 # Terms are lower-cased runs of letters: ASCII capitals fold, other ASCII signs separate.
@@ -104,32 +105,39 @@ def fit_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows)
     )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, rows, row, hashes in _terms(batch.column(1)):
-                ends = np.searchsorted(row, np.arange(rows + 1))
-                terms = [hashes[a:b].tobytes() for a, b in zip(ends, ends[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, rows), pa.array(terms, pa.binary())], ["label", "terms"]
-                )
+                ends = np.searchsorted(row, np.arange(rows + 1)).astype(np.int32)
+                terms = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, rows), terms], ["label", "terms"])
 
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    sample = texts.join(F.broadcast(chosen), "doc_id").select("label", "text").mapInArrow(run, "label int, terms binary").toArrow()
-    y = sample.column("label").to_numpy().astype(float)
-    parts = [np.frombuffer(t.as_py(), dtype=np.uint64) for t in sample.column("terms")]
-    if not len(y):
+    sample = stored(
+        texts.join(F.broadcast(chosen), "doc_id").select("label", "text").mapInArrow(terms_of, "label int, terms array<long>")
+    )
+    size = sample.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).first()
+    if not size["n"]:
         return ToxicityModel(np.zeros(0, dtype=np.uint64), np.zeros(0), np.zeros((0, 1)), -30.0)
-    row = np.repeat(np.arange(len(y)), [len(p) for p in parts])
-    found, term, count = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
-    rate = np.clip(y.mean(), 0.5 / len(y), 1 - 0.5 / len(y))
-    spread = np.sqrt(count * rate * (1 - rate) * (1 - count / len(y))) + 1e-9
-    telling = np.abs(np.bincount(term, y[row], len(found)) - count * rate) >= min_association * spread
-    kept = np.flatnonzero(telling & (count >= max(3, len(y) / 2000)))
-    place = np.full(len(found), -1)
-    place[kept] = np.arange(len(kept))
-    term = place[term]
-    weights, factors, intercept = fit_factorization_machine(row[term >= 0], term[term >= 0], y, len(kept))
-    return ToxicityModel(found[kept], weights, factors, intercept)
+    n, rate = size["n"], min(max(size["toxic"] / size["n"], 0.5 / size["n"]), 1 - 0.5 / size["n"])
+    # Only the telling terms and their places in the sample reach the Spark driver.
+    counts = sample.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
+        F.count("*").alias("n"), F.sum("label").alias("toxic")
+    )
+    spread = F.sqrt(F.col("n") * rate * (1 - rate) * (1 - F.col("n") / n)) + 1e-9
+    telling = (F.col("n") >= max(3, n / 2000)) & (F.abs(F.col("toxic") - F.col("n") * rate) >= min_association * spread)
+    terms = np.sort(counts.where(telling).select("term").toArrow().column("term").to_numpy().view(np.uint64))
+
+    def places_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = [np.flatnonzero(np.isin(terms, np.array(t, dtype=np.int64).view(np.uint64))) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(places, pa.list_(pa.int32()))], ["label", "places"])
+
+    found = sample.mapInArrow(places_of, "label int, places array<int>").toArrow().combine_chunks()
+    places = found.column("places").combine_chunks()
+    row = np.repeat(np.arange(len(found)), places.value_lengths().to_numpy())
+    labels = found.column("label").to_numpy().astype(float)
+    return ToxicityModel(terms, *fit_factorization_machine(row, places.flatten().to_numpy(), labels, len(terms)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
