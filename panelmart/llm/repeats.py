@@ -117,9 +117,14 @@ def _pack(batch: pa.RecordBatch, buckets: int, window: int, frequent: np.ndarray
         table = np.column_stack([size, owner, ids[row[at]], versions[row[at]]])
         yield int(bucket[order[a]]), squeeze(table.T.tobytes()), squeeze(b"".join(met))
     if twice:
-        at = np.array(twice)
-        n = np.array([len(pieces[k].split()) for k in twice])
-        table = np.column_stack([ids[row[at]], versions[row[at]], first[at], first[at] + n])
+        # Stretches that follow one another in a text overlap; they become one range of words.
+        at = np.sort(np.array(twice))
+        end = first[at] + np.array([len(pieces[k].split()) for k in at.tolist()])
+        opens = np.ones(len(at), dtype=bool)
+        opens[1:] = (row[at[1:]] != row[at[:-1]]) | (first[at[1:]] > end[:-1])
+        end = end[np.append(np.flatnonzero(opens)[1:], len(at)) - 1]
+        at = at[opens]
+        table = np.column_stack([ids[row[at]], versions[row[at]], first[at], end])
         yield -1 - int(key[at[0]] >> np.uint64(2)), squeeze(table.T.tobytes()), b""
 
 
