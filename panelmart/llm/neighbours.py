@@ -39,10 +39,12 @@ def _search_block(ids, vectors, codes, length, match, queries, turn, k, certaint
     spread = certainty * length * np.sqrt(np.maximum(1 - match**2, 0)) / (match * np.sqrt(max(dim - 1, 1)))
     size = np.linalg.norm(queries, axis=1)
     for q, row in enumerate(estimate):
-        first = np.argpartition(-row, k - 1)[:k] if len(row) > k else np.arange(len(row))
-        worst = np.einsum("ij,j->i", vectors[first], queries[q]).min()
+        # The best of a few more than k likely ones set a higher bar for all others.
+        likely = 12 * k
+        first = np.argpartition(row, len(row) - likely)[-likely:] if len(row) > likely else np.arange(len(row))
+        worst = np.sort(np.einsum("ij,j->i", vectors[first], queries[q]))[-k:][0]
         # The margin keeps rounding from hiding a vector that ties with the worst one.
-        near = np.flatnonzero(row + spread * size[q] >= worst - 1e-6 * abs(worst))
+        near = np.flatnonzero(row + (spread * size[q]).astype(np.float32) >= worst - 1e-6 * abs(worst))
         near = np.union1d(near, first)
         score = np.einsum("ij,j->i", vectors[near], queries[q])
         best = np.lexsort((ids[near], -score))[:k]
