@@ -16,24 +16,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmart.llm.store import stored
-from panelmart.llm.text import Chunk, chunks, words
+from panelmart.llm.text import Chunk, chunks, mix, words
 
 # Terms are lower-cased runs of letters: ASCII capitals fold, other ASCII signs separate.
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A") : ord("Z") + 1] += 32
 _SEPARATORS = np.ones(256, dtype=bool)
 _SEPARATORS[[*range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = False
+# Lengths in bytes of the word openings that count as terms of their own.
+OPENINGS = (4, 6)
+
+
+def _distinct(row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where each distinct (row, hash) lies, in the order of rows."""
+    order = np.lexsort((hashes, row))
+    row, hashes = row[order], hashes[order]
+    new = np.ones(len(row), dtype=bool)
+    new[1:] = (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])
+    return order[new]
 
 
 def _terms(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Per chunk: first row, number of rows, and each text's distinct terms as (row, hash)."""
+    """Per chunk: first row, number of rows, and each text's distinct terms as (row, hash).
+
+    Terms are the words and, for longer words, their first few bytes: inflected forms of a word
+    that the training texts never had still share its opening.
+    """
     for chunk in chunks(column):
-        found = words(Chunk(chunk.first, _FOLD[chunk.buf], chunk.offsets), _SEPARATORS)
-        order = np.lexsort((found.hash, found.row))
-        row, hashes = found.row[order], found.hash[order]
-        new = np.ones(len(row), dtype=bool)
-        new[1:] = (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])
-        yield chunk.first, len(chunk.offsets) - 1, row[new], hashes[new]
+        folded = _FOLD[chunk.buf]
+        found = words(Chunk(chunk.first, folded, chunk.offsets), _SEPARATORS)
+        once = _distinct(found.row, found.hash)
+        start, size = found.start[once], (found.end - found.start)[once]
+        rows, hashes = [found.row[once]], [found.hash[once]]
+        for length in OPENINGS:
+            longer = np.flatnonzero(size > length)
+            opening = np.zeros(len(longer), dtype=np.uint64)
+            for k in range(length):
+                opening = opening << np.uint64(8) | folded[start[longer] + k]
+            rows.append(rows[0][longer])
+            hashes.append(mix(opening))
+        row, values = np.concatenate(rows), np.concatenate(hashes)
+        once = _distinct(row, values)
+        yield chunk.first, len(chunk.offsets) - 1, row[once], values[once]
 
 
 @dataclass(frozen=True)
@@ -90,7 +114,7 @@ def fit_factorization_machine(
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-    label_column: str = "toxic", max_training_rows: int = 20_000, min_association: float = 4.0,
+    label_column: str = "toxic", max_training_rows: int = 20_000, min_association: float = 6.0,
 ) -> ToxicityModel:
     """Fit on at most ``max_training_rows`` labelled documents, picked by a hash of their id.
 
