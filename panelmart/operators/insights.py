@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmart.functions.columns import never_null_isin, safe_ratio, strip_literal
+from panelmart.functions.columns import safe_ratio, strip_literal
 from panelmart.operators.growth import series_window
 from panelmart.operators.medians import group_medians
 
@@ -128,24 +129,26 @@ def kpi_snapshot(
     )
 
 
-def growth_multiple(staged: DataFrame, base_month: str, as_of: str | None = None) -> DataFrame:
+def growth_multiple(
+    staged: DataFrame, base_month: str, as_of: str | None = None, keep: Sequence[str] = ("county",)
+) -> DataFrame:
     """Per focus-metro zip: value in ``base_month``, latest value and their multiple.
 
     ``as_of`` defaults to the latest month of the focus rows. Zips missing either end are
     left out. One shuffle by zip joins the two ends.
     """
-    focus = staged.where(F.col("is_focus_metro")).select("zip_code", "county", "month", "value")
+    focus = staged.where(F.col("is_focus_metro")).select("zip_code", *keep, "month", "value")
     base_day = dt.date.fromisoformat(base_month)
     base = focus.where(F.col("month") == F.lit(base_day)).select(
         "zip_code", F.col("value").alias("base_value")
     )
     latest = latest_period(focus, as_of).select(
-        "zip_code", "county", F.col("value").alias("latest_value")
+        "zip_code", *keep, F.col("value").alias("latest_value")
     )
     both = latest.join(base, "zip_code", "inner")
     return both.select(
         "zip_code",
-        "county",
+        *keep,
         "base_value",
         "latest_value",
         safe_ratio("latest_value", "base_value").alias("multiple"),
@@ -206,6 +209,41 @@ def coverage_summary(staged: DataFrame) -> DataFrame:
     )
 
 
-def core_flag(df: DataFrame, counties: Sequence[str]) -> DataFrame:
-    """Adds ``is_core_county`` from a literal county list; never NULL."""
-    return df.withColumn("is_core_county", never_null_isin("county", counties))
+
+def area_highlight(
+    latest_growth: DataFrame, multiples: DataFrame, peaks: DataFrame, area: dict[str, str]
+) -> DataFrame:
+    """One area followed through three datasets: ``dataset, state, county, zip_code, measure, is_selected``.
+
+    The map keeps only the area's own zips; multiples and distances from peak keep every row, so
+    that the area stands out among its peers.
+    """
+    columns = ["state", "county", "zip_code", "measure", "is_selected"]
+    frames = {
+        "map": select_area(latest_growth.withColumn("measure", F.col("yoy_growth")), area),
+        "multiple": multiples.withColumn("measure", F.col("multiple")),
+        "off_peak": peaks.withColumns({"measure": F.col("off_peak"), "zip_code": F.lit(None).cast("string")}),
+    }
+    tagged = [
+        select_area(df, area, mode="flag").select(F.lit(name).alias("dataset"), *columns) for name, df in frames.items()
+    ]
+    return reduce(DataFrame.unionByName, tagged)
+
+
+def correction_spread(series: DataFrame, lookup: DataFrame, core_state: str) -> DataFrame:
+    """Per month, how many core and outer counties are below their peak so far or falling.
+
+    ``series`` holds ``county_median`` and ``county_yoy`` per state, county and month. A peak
+    counts only months up to the row's own, so later months never change earlier figures. Rows
+    without a county are left out; a county without growth yet is not falling.
+    """
+    core = lookup.select(F.col("county").alias("_core")).distinct()
+    named = series.where(F.col("county").isNotNull())
+    peak = F.max("county_median").over(series_window(["state", "county"]))
+    judged = named.withColumn("_below", F.col("county_median") < peak).join(core, F.col("county") == F.col("_core"), "left")
+    is_core = F.coalesce((F.col("state") == core_state) & F.col("_core").isNotNull(), F.lit(False))
+    return judged.groupBy("month", is_core.alias("is_core_county")).agg(
+        F.count(F.lit(1)).alias("counties"),
+        F.count_if("_below").alias("below_peak"),
+        F.count_if(F.col("county_yoy") < 0).alias("falling"),
+    )

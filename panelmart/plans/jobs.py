@@ -17,12 +17,14 @@ from panelmart.operators import benchmark as bm
 from panelmart.operators import growth as gr
 from panelmart.operators import insights as ins
 from panelmart.operators import peers
+from panelmart.operators import pressure as pr
 from panelmart.operators import quality as qa
 from panelmart.operators import reshape as rs
+from panelmart.operators import revisions as rv
 from panelmart.operators import spread as sp
 from panelmart.operators.medians import group_medians
 from panelmart.operators.staging import floor_audit as _floor_audit
-from panelmart.plans import refresh
+from panelmart.plans import publish, refresh
 from panelmart.plans.inputs import (
     benchmark_of,
     focus_state_extract_rows,
@@ -410,6 +412,63 @@ def dashboard_extracts(
     return refresh.write_dashboard(spark, source_dir, out_root(spark, source_dir, out_dir, "dashboard_extracts"), cfg)
 
 
+def area_highlight(
+    spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """One county followed through the zip map, the growth multiples and the distances from peak."""
+    root = out_root(spark, source_dir, out_dir, "area_highlight")
+    focus = materialize(staged_of(spark, source_dir, cfg).where("is_focus_metro"), join(root, "focus"))
+    return ins.area_highlight(
+        ins.latest_period(gr.growth_mart(focus, cfg)),
+        ins.growth_multiple(focus, cfg.base_month, cfg.as_of, keep=("state", "county")),
+        ins.off_peak(ins.county_growth(focus, cfg.lag, "exact")),
+        {"state": cfg.area_state, "county": cfg.area_county},
+    )
+
+
+def correction_spread(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per month, how many core and outer focus-metro counties are below their peak or falling."""
+    series = county_growth_exact(spark, source_dir, cfg)
+    return ins.correction_spread(series, read_table(spark, source_dir, COUNTY_TABLE), cfg.focus_state)
+
+
+def metro_seller_pressure(
+    spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """Every metro's value growth beside its sale-to-list ratio and price-cut gap to the nation.
+
+    Metro names that found no partner in the other source are stored as ``unpaired_metros``.
+    """
+    root = join(out_root(spark, source_dir, out_dir, "metro_seller_pressure"), "pressure")
+    staged = staged_of(spark, source_dir, cfg).where("metro is not null")
+    medians = group_medians(staged, ["metro", "month"], method="exact", name="metro_median")
+    medians = materialize(medians, join(root, "metro_medians"))
+    series = materialize(metro_series_alignment(spark, source_dir), join(root, "metro_series"))
+    names = series.where("metro is not null").select(F.col("metro").alias("metro_name")).distinct()
+    pairs = materialize(pr.pair_metros(medians.select("metro").distinct(), names), join(root, "metro_pairs"))
+    metros = names.where(F.col("metro_name") != cfg.national_name)
+    materialize(pr.unpaired_names(pairs, metros), join(root, "unpaired_metros"))
+    return pr.seller_pressure(medians, series, pairs, cfg.national_name, cfg.lag)
+
+
+def release_revisions(spark: SparkSession, source_dir: str, earlier: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Per month, the values that the zip file revised, added and withdrew since ``earlier``.
+
+    The changed cells themselves are stored as ``changed_cells``.
+    """
+    root = out_root(spark, source_dir, out_dir, "release_revisions")
+    cells = rv.compare_cells(zip_wide(spark, source_dir), earlier)
+    materialize(cells.where("change <> 'unchanged'"), join(root, "changed_cells"))
+    return rv.revision_summary(cells)
+
+
+def published_marts(
+    spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the long tables, the staged view and the marts by name; list their rows and months."""
+    return publish.publish(spark, source_dir, out_root(spark, source_dir, out_dir, "published_marts"), cfg)
+
+
 # ---------------------------------------------------------------- streaming
 
 

@@ -11,7 +11,7 @@ from panelmart.sources.extracts import (
 from panelmart.sources.tables import (
     materialize,
     output_root,
-    register_view,
+    publish_table,
     run_dir,
 )
 from panelmart.sources.wide import (
@@ -44,11 +44,11 @@ __all__ = [
     "export_csv",
     "materialize",
     "output_root",
+    "publish_table",
     "read_extract",
     "read_periods",
     "read_table",
     "read_wide_csv",
-    "register_view",
     "run_dir",
     "table_path",
     "wide_csv_schema",

@@ -57,7 +57,11 @@ def materialize(
     return df.sparkSession.read.parquet(path)
 
 
-def register_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose a lazy DataFrame to SQL under ``name``; nothing is computed."""
-    df.createOrReplaceTempView(name)
-    return df
+def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Write ``df`` under ``path`` and register it as table ``name``, replacing both.
+
+    The path is given, so a session with a fresh catalog can take over files that an earlier
+    one wrote.
+    """
+    df.write.mode("overwrite").option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
