@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -207,6 +208,15 @@ def test_models_judge_held_out_documents(spark, data_root):
         assert np.mean([r.predicted == r.y for r in rows]) >= least
 
 
+def test_toxicity_carries_over_to_inflected_forms(spark):
+    # Made-up words; "vexolk" stands in for an insult and never occurs twice with one ending.
+    texts = [f"plain words {'vexolk' + chr(97 + k % 26) + chr(97 + k // 26) if k % 3 == 0 else 'mild'} here" for k in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(300)], "doc_id long, toxic int")
+    unseen, clean = fit_toxicity(docs, labels).score(pa.array(["some vexolkzzish words", "some mild words"]))
+    assert unseen >= 0.5 > clean
+
+
 def test_empty_tables_and_missing_labels(spark, docs, ranks_file):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
