@@ -184,40 +184,53 @@ def near_duplicates(
     Documents with equal sets are joined before any comparison. A candidate group of any size
     is compared whole, ``block`` sets against ``block`` sets per task.
     """
+    rows = _with_row(docs.select(id_column, text_column).where(F.col(id_column).isNotNull()))
+    return _classes(rows, id_column, text_column, runs, bucket_size, depth, margin, block).select("doc_id", "class_id", "n_links")
+
+
+def _with_row(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a number ``_row`` that tells all rows apart, as ids may repeat or be NULL."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def _classes(
+    rows: DataFrame, id_column: str = "doc_id", text_column: str = "text", runs: int = 10, bucket_size: int = 500, depth: int = 4,
+    margin: float = 0.15, block: int = 400,
+) -> DataFrame:
+    """What ``near_duplicates`` returns, for each ``_row``, and the row ``first_row`` that stands for its class.
+
+    That is the row with the smallest id; rows without an id come last.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, sketches = [None] * len(batch), [None] * len(batch)
-            for row, values in _sets(batch.column(1)):
+            for row, values in _sets(batch.column("text")):
                 ids[row], sketches[row] = _set_id(values), _sketch(values)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.int64()), pa.array(sketches, pa.binary())], names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(ids, pa.int64()), pa.array(sketches, pa.binary())], names)
 
-    names = ["doc_id", "set_id", "sketch"]
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")).where("doc_id is not null")
-    members = stored(texts.mapInArrow(describe, "doc_id long, set_id long, sketch binary"))
+    names = ["_row", "doc_id", "set_id", "sketch"]
+    texts = rows.select("_row", F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    members = stored(texts.mapInArrow(describe, "_row long, doc_id long, set_id long, sketch binary"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
     sets = stored(members.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"), F.min("sketch").alias("sketch")
+        first.alias("first"), F.count("*").alias("copies"), F.min("sketch").alias("sketch")
     ))
     groups = stored(connected_components(_candidates(sets, runs, bucket_size, depth, margin)))
     blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     compared = groups.join(blocks, "root").join(sets.drop("sketch").withColumnRenamed("set_id", "node"), "node").select(
-        "root", F.col("node").alias("set_id"), "first_doc", "copies", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("own")
+        "root", F.col("node").alias("set_id"), F.col("first._row").alias("first_row"), "copies", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("own")
     )
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted, keep, values = batch.column(1).to_numpy(), [], []
-            for row, found in _sets(batch.column("text")):
-                # A repeated id may stand for another text.
-                if _set_id(found) == wanted[row]:
-                    keep.append(row)
-                    values.append(found.tobytes())
-            kept = batch.select(["root", "set_id", "copies", "blocks", "own"]).take(pa.array(keep, pa.int64()))
+            values = [found.tobytes() for _, found in _sets(batch.column("text"))]
+            kept = batch.select(["root", "set_id", "copies", "blocks", "own"])
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(values, pa.binary())], [*kept.schema.names, "shingles"])
 
-    loaded = compared.join(texts, compared["first_doc"] == texts["doc_id"]).select("root", "set_id", "copies", "blocks", "own", "text").mapInArrow(
+    loaded = compared.join(texts, compared["first_row"] == texts["_row"]).select("root", "set_id", "copies", "blocks", "own", "text").mapInArrow(
         whole_sets, "root long, set_id long, copies long, blocks int, own int, shingles binary"
-    ).dropDuplicates(["set_id"])
+    )
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     paired = loaded.select("*", other.alias("other")).select(
         "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "set_id", "copies", "own", "shingles"
@@ -226,15 +239,23 @@ def near_duplicates(
     checked = stored(paired.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_exact, "set_id long, links long, root long"))
     classes = connected_components(checked.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
     links = checked.groupBy(F.col("set_id").alias("node")).agg(F.sum("links").alias("links"))
-    of_set = sets.select(F.col("set_id").alias("node"), "first_doc", "copies").join(links, "node", "left").join(classes, "node", "left")
-    of_set = stored(of_set.select("node", "first_doc", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("root", "node").alias("root")))
-    named = of_set.join(of_set.groupBy("root").agg(F.min("first_doc").alias("class_id")), "root")
+    of_set = sets.select(F.col("set_id").alias("node"), "first", "copies").join(links, "node", "left").join(classes, "node", "left")
+    of_set = stored(of_set.select("node", "first", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("root", "node").alias("root")))
+    named = of_set.drop("first").join(of_set.groupBy("root").agg(F.min("first").alias("first")), "root")
+    alone = F.col("first").isNull()
     return members.join(named, members["set_id"] == named["node"], "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).alias("n_links")
+        "_row", "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
+        F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
+        F.when(alone, F.col("_row")).otherwise(F.col("first._row")).alias("first_row"),
     )
 
 
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Drop all but the document with the smallest id of each class of near-duplicates."""
-    extra = near_duplicates(docs, id_column, text_column).where("doc_id <> class_id").select(F.col("doc_id").alias("_extra")).distinct()
-    return docs.join(extra, F.col(id_column) == F.col("_extra"), "left_anti")
+    """Keep one row of each class of near-duplicates: the one with the smallest id.
+
+    Of rows with equal ids one stays; a row without an id stays if no row of its class has one.
+    A text without words is a class of its own, so its row always stays.
+    """
+    rows = _with_row(docs)
+    extra = _classes(rows, id_column, text_column).where("_row <> first_row").select(F.col("_row").alias("_extra"))
+    return rows.join(extra, F.col("_row") == F.col("_extra"), "left_anti").select(*docs.columns)

@@ -94,6 +94,15 @@ def test_near_duplicates_match_comparing_all_pairs(docs, rows):
     assert {r.doc_id for r in kept.collect()} == {None, *first.values()}
 
 
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    # Made-up texts; ids repeat, are missing, or stand for two texts.
+    a, b, c, d = (" ".join(f"{name}{k}" for k in range(100)) for name in "abcd")
+    rows = [(1, a), (1, a), (2, b), (3, f"{b} more"), (3, c), (None, d), (None, d), (None, f"{d} more"), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = Counter((r.doc_id, r.text[0]) for r in keep_one_of_each(docs).collect())
+    assert kept == Counter([(1, "a"), (2, "b"), (3, "c"), (None, "d")])
+
+
 def test_packing_places_every_token_once(docs, rows, ranks_file):
     from tokenizers import Tokenizer
 
