@@ -2,8 +2,9 @@
 
 Every run deals the sets into buckets by a token that the sets of a bucket share, picked by a
 random order of all tokens. Buckets too large to compare are dealt again by further shared
-tokens; small ones are compared by brute force. A pair with similarity s survives each step
-with probability s, so a few independent runs find nearly all similar pairs. What the runs
+tokens; small ones are compared by brute force, on sketches. A pair with similarity s survives
+each step with probability s, so a few independent runs find nearly all similar pairs. How many
+runs, and how like two sketches must be, follows from the share of pairs to find. What the runs
 bring together is then compared exactly, on whole sets.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -54,12 +56,30 @@ def _sketch(values: np.ndarray) -> bytes:
     return (mix(ranks.astype(np.uint64) + np.uint64(1)) >> np.uint64(56)).astype(np.uint8).tobytes()
 
 
-def _clusters(sketches: np.ndarray, least: float) -> np.ndarray:
-    """For each row the smallest row it is linked to, over sketches that agree in ``least`` of all places."""
+def _search_plan(recall: float, depth: int) -> tuple[int, int]:
+    """Places in which sketches must agree, and runs, to find a pair of similarity ``SIMILARITY`` with probability ``recall``.
+
+    All runs read the same sketch, so a pair whose sketches agree in too few places is lost to
+    all of them; a tenth of the misses may come from there. The rest is for pairs that every run
+    parts, also where buckets are dealt again down to the last level.
+    """
+    agree = np.arange(COORDINATES + 1)
+    chance = np.array([comb(COORDINATES, k) * SIMILARITY**k * (1 - SIMILARITY) ** (COORDINATES - k) for k in agree.tolist()])
+    least = int(np.searchsorted(np.cumsum(chance), (1 - recall) / 10, side="right"))
+    share = agree / COORDINATES
+    together = share * (agree - 1).clip(0) / (COORDINATES - 1) * (1 - (1 - share) ** 2) ** (depth - 1)
+    runs = 1
+    while chance[:least].sum() + (chance * (1 - together) ** runs)[least:].sum() > 1 - recall:
+        runs += 1
+    return least, runs
+
+
+def _clusters(sketches: np.ndarray, least: int) -> np.ndarray:
+    """For each row the smallest row it is linked to, over sketches that agree in ``least`` places."""
     n = len(sketches)
     alike = np.empty((n, n), dtype=bool)
     for a in range(0, n, 64):
-        alike[a : a + 64] = (sketches[a : a + 64, None] == sketches).mean(2) >= least
+        alike[a : a + 64] = (sketches[a : a + 64, None] == sketches).sum(2) >= least
     return _smallest_linked(alike)
 
 
@@ -95,12 +115,13 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
         yield rest
 
 
-def _candidates(sets: DataFrame, runs: int, bucket_size: int, depth: int, margin: float) -> DataFrame:
+def _candidates(sets: DataFrame, recall: float, bucket_size: int, depth: int) -> DataFrame:
     """Pairs ``a``, ``b`` of set ids that link all sets a run brought together and found alike."""
 
     def token(place: int) -> Column:
         return F.substring("sketch", int(place) + 1, 1)
 
+    least, runs = _search_plan(recall, depth)
     rng = np.random.default_rng(3)
     picks = rng.permuted(np.tile(np.arange(COORDINATES), (runs, 1)), axis=1)
     dealt = sets.select("set_id", "sketch", F.explode(F.array(*(
@@ -112,7 +133,7 @@ def _candidates(sets: DataFrame, runs: int, bucket_size: int, depth: int, margin
             if len(group) > 1:
                 ids = group.column("set_id").to_numpy()
                 sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
-                root = _clusters(sketches, SIMILARITY - margin)
+                root = _clusters(sketches, least)
                 linked = root != np.arange(len(ids))
                 if linked.any():
                     yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
@@ -170,8 +191,8 @@ def _exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def near_duplicates(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", runs: int = 10, bucket_size: int = 500, depth: int = 4,
-    margin: float = 0.15, block: int = 400,
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", recall: float = 0.9999, bucket_size: int = 500, depth: int = 4,
+    block: int = 400,
 ) -> DataFrame:
     """``doc_id``, ``class_id`` and ``n_links`` of every document.
 
@@ -182,10 +203,11 @@ def near_duplicates(
     no links and is a class of its own. Rows without an id are left out.
 
     Documents with equal sets are joined before any comparison. A candidate group of any size
-    is compared whole, ``block`` sets against ``block`` sets per task.
+    is compared whole, ``block`` sets against ``block`` sets per task. ``recall`` is the least
+    probability that a pair of similarity 0.8 is found; more similar pairs are missed more rarely.
     """
     rows = _with_row(docs.select(id_column, text_column).where(F.col(id_column).isNotNull()))
-    return _classes(rows, id_column, text_column, runs, bucket_size, depth, margin, block).select("doc_id", "class_id", "n_links")
+    return _classes(rows, id_column, text_column, recall, bucket_size, depth, block).select("doc_id", "class_id", "n_links")
 
 
 def _with_row(docs: DataFrame) -> DataFrame:
@@ -194,8 +216,8 @@ def _with_row(docs: DataFrame) -> DataFrame:
 
 
 def _classes(
-    rows: DataFrame, id_column: str = "doc_id", text_column: str = "text", runs: int = 10, bucket_size: int = 500, depth: int = 4,
-    margin: float = 0.15, block: int = 400,
+    rows: DataFrame, id_column: str = "doc_id", text_column: str = "text", recall: float = 0.9999, bucket_size: int = 500, depth: int = 4,
+    block: int = 400,
 ) -> DataFrame:
     """What ``near_duplicates`` returns, for each ``_row``, and the row ``first_row`` that stands for its class.
 
@@ -216,7 +238,7 @@ def _classes(
     sets = stored(members.where("set_id is not null").groupBy("set_id").agg(
         first.alias("first"), F.count("*").alias("copies"), F.min("sketch").alias("sketch")
     ))
-    groups = stored(connected_components(_candidates(sets, runs, bucket_size, depth, margin)))
+    groups = stored(connected_components(_candidates(sets, recall, bucket_size, depth)))
     blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     compared = groups.join(blocks, "root").join(sets.drop("sketch").withColumnRenamed("set_id", "node"), "node").select(
         "root", F.col("node").alias("set_id"), F.col("first._row").alias("first_row"), "copies", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("own")

@@ -94,6 +94,14 @@ def test_near_duplicates_match_comparing_all_pairs(docs, rows):
     assert {r.doc_id for r in kept.collect()} == {None, *first.values()}
 
 
+def test_pairs_that_are_just_similar_enough_are_found(spark):
+    # Made-up texts: 40 shingles, all shared, beside 50 give a similarity of 0.8.
+    pairs = 5000
+    texts = [" ".join(f"{p}x{k}" for k in range(n)) for p in range(pairs) for n in (44, 54)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    assert near_duplicates(docs).where("n_links = 1 and class_id = doc_id - doc_id % 2").count() >= 0.9995 * 2 * pairs
+
+
 def test_one_row_of_each_class_stays_whatever_its_id(spark):
     # Made-up texts; ids repeat, are missing, or stand for two texts.
     a, b, c, d = (" ".join(f"{name}{k}" for k in range(100)) for name in "abcd")
