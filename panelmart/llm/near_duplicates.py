@@ -200,13 +200,14 @@ def near_duplicates(
     0.8 or more; ``n_links`` counts a document's links, copies included. Linked documents
     share a class, named by its smallest ``doc_id``. Words are runs of anything but ASCII white
     space; a text of fewer than five words has one shingle. A text without words, or NULL, has
-    no links and is a class of its own. Rows without an id are left out.
+    no links and is a class of its own. Rows without an id are compared and counted like all
+    others; a class in which no row has an id has no name, so its ``class_id`` is NULL.
 
     Documents with equal sets are joined before any comparison. A candidate group of any size
     is compared whole, ``block`` sets against ``block`` sets per task. ``recall`` is the least
     probability that a pair of similarity 0.8 is found; more similar pairs are missed more rarely.
     """
-    rows = _with_row(docs.select(id_column, text_column).where(F.col(id_column).isNotNull()))
+    rows = _with_row(docs.select(id_column, text_column))
     return _classes(rows, id_column, text_column, recall, bucket_size, depth, block).select("doc_id", "class_id", "n_links")
 
 

@@ -46,7 +46,7 @@ def _texts() -> list[str | None]:
 
 @pytest.fixture(scope="module")
 def rows():
-    return list(enumerate(_texts())) + [(3, "one"), (None, "no id")]
+    return list(enumerate(_texts())) + [(3, "one"), (None, "no id"), (None, "one")]
 
 
 @pytest.fixture(scope="module")
@@ -79,19 +79,18 @@ def test_near_duplicates_match_comparing_all_pairs(docs, rows):
     for doc, text in rows:
         w = WORD.findall(text or "")
         sets.append((doc, {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()))
-    sets = [s for s in sets if s[0] is not None]
     linked = [[i != j and bool(a | b) and len(a & b) >= 0.8 * len(a | b) for j, (_, b) in enumerate(sets)] for i, (_, a) in enumerate(sets)]
     group = list(range(len(sets)))
     for i in range(len(sets)):
         for j in range(len(sets)):
             if linked[i][j]:
                 group = [group[i] if g == group[j] else g for g in group]
-    first = {g: min(sets[k][0] for k in range(len(sets)) if group[k] == g) for g in group}
+    first = {g: min((sets[k][0] for k in range(len(sets)) if group[k] == g and sets[k][0] is not None), default=None) for g in group}
     expected = Counter((doc, first[group[k]], sum(linked[k])) for k, (doc, _) in enumerate(sets))
     assert Counter(tuple(r) for r in near_duplicates(docs).collect()) == expected
     kept = keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {None, *first.values()}
+    assert {r.doc_id for r in kept.collect()} == set(first.values())
 
 
 def test_pairs_that_are_just_similar_enough_are_found(spark):
