@@ -24,6 +24,9 @@ ID_COLUMNS: tuple[str, ...] = (
     "county_name",
 )
 
+# The metro tables have no columns for smaller areas; one that turns up there is an unknown header.
+METRO_ID_COLUMNS: tuple[str, ...] = ID_COLUMNS[:5]
+
 # Raw download headers and the names used inside the library.
 RAW_ID_NAMES: dict[str, str] = {
     "RegionID": "region_id",

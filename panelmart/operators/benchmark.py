@@ -21,6 +21,18 @@ BENCHMARK_COLUMNS = (
 )
 
 
+def tag_cohorts(staged: DataFrame, *keep: str) -> DataFrame:
+    """``month``, ``value``, ``keep`` and ``cohort``, once for each cohort that a row is in."""
+    tags = F.array_compact(
+        F.array(
+            F.when(F.col("is_focus_metro"), F.lit(COHORTS[0])),
+            F.when(F.col("is_focus_state"), F.lit(COHORTS[1])),
+            F.lit(COHORTS[2]),
+        )
+    )
+    return staged.select("month", "value", *keep, F.explode(tags).alias("cohort"))
+
+
 def cohort_medians(staged: DataFrame, method: str = "approx", accuracy: int = 10000) -> DataFrame:
     """Per month, the medians of the focus metro, the focus state and all zips.
 
@@ -38,14 +50,7 @@ def cohort_medians(staged: DataFrame, method: str = "approx", accuracy: int = 10
         )
     if method not in ("exact", "discrete", "interpolated"):
         raise ValueError(f"unknown median method {method!r}; use approx, exact, discrete or interpolated")
-    tags = F.array_compact(
-        F.array(
-            F.when(F.col("is_focus_metro"), F.lit(COHORTS[0])),
-            F.when(F.col("is_focus_state"), F.lit(COHORTS[1])),
-            F.lit(COHORTS[2]),
-        )
-    )
-    tagged = staged.select("month", "value", F.explode(tags).alias("cohort"))
+    tagged = tag_cohorts(staged)
     # Groups are months times three cohorts: a bound that does not grow with the data.
     pick = exact_interpolated_median if method == "interpolated" else exact_lower_median
     med = pick(tagged, ["month", "cohort"], "value", "median", few_groups=True)
@@ -68,14 +73,13 @@ def attach_focus_rank(medians: DataFrame, ranked: DataFrame, prefix: str) -> Dat
 
 
 def benchmark_mart(
-    staged: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, method: str = "approx"
+    staged: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, method: str = "approx", sizes: DataFrame | None = None
 ) -> DataFrame:
-    """One row per month: three cohort medians and the focus metro's growth and peer rank."""
+    """One row per month: three cohort medians and the focus metro's growth and peer rank.
+
+    ``sizes`` is the zip count per metro, if it is known already; otherwise ``staged`` is counted.
+    """
     medians = cohort_medians(staged, method, cfg.median_accuracy)
-    ranked = metro_growth_rank(
-        metro_monthly_medians(
-            staged, top_groups(group_sizes(staged), cfg.top_n), method, cfg.median_accuracy
-        ),
-        cfg.lag,
-    )
+    top = top_groups(sizes if sizes is not None else group_sizes(staged), cfg.top_n)
+    ranked = metro_growth_rank(metro_monthly_medians(staged, top, method, cfg.median_accuracy), cfg.lag)
     return attach_focus_rank(medians, ranked, cfg.focus_prefix)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelmart.functions.columns import relative_change
+from panelmart.functions.columns import pad_zip, relative_change
+from panelmart.functions.periods import ID_COLUMNS, month_columns
 from panelmart.operators.growth import series_window
 from panelmart.operators.medians import group_medians
+from panelmart.operators.reshape import CELLS, pack_periods
 
 
 def group_sizes(
@@ -25,6 +27,17 @@ def group_sizes(
     )
 
 
+def metro_zip_counts(wide: DataFrame, floor: float = 10000.0) -> DataFrame:
+    """Per metro, the distinct postal codes with any value above ``floor``, from the wide zip table.
+
+    Equal to ``group_sizes`` of the staged panel, but a zip stays one row: its months are looked
+    through where they lie, not unpivoted and counted again.
+    """
+    packed = pack_periods(wide, ["region_name", "metro"], month_columns(wide.columns, ID_COLUMNS, "zip table"))
+    counted = F.exists(CELLS, lambda x: ~F.isnan(x) & (x > F.lit(float(floor))))
+    return group_sizes(packed.where(counted).select("metro", pad_zip("region_name").alias("zip_code")))
+
+
 def top_groups(
     sizes: DataFrame, n: int = 50, group: str = "metro", size: str = "zip_count"
 ) -> DataFrame:

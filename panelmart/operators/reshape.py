@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelmart.functions.columns import is_observed, pad_zip
-from panelmart.functions.periods import ID_COLUMNS, classify_header, month_columns
+from panelmart.functions.periods import ID_COLUMNS, METRO_ID_COLUMNS, classify_header, month_columns
 
 ZIP_PANEL_COLUMNS = ("zip_code", "state", "metro", "county", "month", "value")
 METRO_MEASURES = ("median_sale_price", "median_list_price", "price_cut_share")
@@ -133,9 +133,9 @@ def metro_panel(wide: DataFrame, measure: str) -> DataFrame:
     """Long metro panel for one measure: ``measure, metro, region_type, state, month, value``.
 
     Zeros are kept (a list price of 0 is a value; ratios guard against it) and shares stay
-    fractions.
+    fractions. Only the identifiers of metro tables are accepted beside the months.
     """
-    months = month_columns(wide.columns, ID_COLUMNS, measure)
+    months = month_columns(wide.columns, METRO_ID_COLUMNS, measure)
     long = unpivot_periods(
         wide,
         ["region_id", "region_name", "region_type", "state_name"],

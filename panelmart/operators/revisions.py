@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmart.functions.columns import safe_ratio
-from panelmart.operators.reshape import unpivot_periods
+from panelmart.functions.columns import pad_zip, safe_ratio
+from panelmart.functions.periods import ID_COLUMNS, month_columns
+from panelmart.operators.reshape import CELLS, pack_periods, unpivot_periods
 
 
 def compare_cells(new: DataFrame, old: DataFrame) -> DataFrame:
@@ -39,3 +40,32 @@ def revision_summary(cells: DataFrame) -> DataFrame:
         *(F.count_if(F.col("change") == kind).alias(kind) for kind in kinds),
         F.max(F.when(F.col("change") == "revised", size)).alias("max_revision"),
     )
+
+
+def zip_digests(wide: DataFrame) -> DataFrame:
+    """``zip_code, state, digest``: 128 bits that stand for all a release says about a zip.
+
+    Every cell with a value counts, with its month, and so do metro and county. Two releases
+    are compared by these few bytes per zip instead of by all their cells. Neither the order of
+    the month columns nor a new month without a value changes a digest, and copies of a row
+    count once.
+    """
+    months = sorted(month_columns(wide.columns, ID_COLUMNS, "zip table"), key=lambda m: m[1])
+    packed = pack_periods(wide, ["region_name", "state", "metro", "county_name"], months)
+    dates = F.expr("array(" + ", ".join(f"DATE'{day.isoformat()}'" for _, day in months) + ")")
+    cells = F.filter(F.arrays_zip(dates.alias("month"), F.col(CELLS).alias("value")), lambda c: c["value"].isNotNull() & ~F.isnan(c["value"]))
+    said = packed.withColumn("said", cells).select(
+        pad_zip("region_name").alias("zip_code"), "state",
+        F.xxhash64("said", "metro", "county_name").alias("a"), F.xxhash64(F.lit(1), "said", "metro", "county_name").alias("b"),
+    )
+    return said.distinct().groupBy("zip_code", "state").agg(F.struct(F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b")).alias("digest"))
+
+
+def changed_zips(new: DataFrame, old: DataFrame) -> DataFrame:
+    """``zip_code, state`` of every zip whose digest differs, or that only one of the releases has."""
+    return (
+        new.withColumn("side", F.lit(1)).union(old.withColumn("side", F.lit(2)))
+        .groupBy("zip_code", "state")
+        .agg(F.count("*").alias("sides"), F.count_distinct("digest").alias("digests"))
+        .where("sides < 2 or digests > 1").select("zip_code", "state")
+    )

@@ -93,7 +93,7 @@ def focus_state_extract_rows(
 def benchmark_of(
     spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, method: str = "approx"
 ) -> DataFrame:
-    return bm.benchmark_mart(staged_of(spark, source_dir, cfg), cfg, method)
+    return bm.benchmark_mart(staged_of(spark, source_dir, cfg), cfg, method, zip_counts_of(spark, source_dir, cfg))
 
 
 def spread_of(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -104,5 +104,9 @@ def county_growth_of(spark: SparkSession, source_dir: str, cfg: PanelConfig = DE
     return ins.county_growth(staged_of(spark, source_dir, cfg), cfg.lag, "approx", cfg.median_accuracy)
 
 
-def top_of(staged: DataFrame, cfg: PanelConfig) -> DataFrame:
-    return peers.top_groups(peers.group_sizes(staged), cfg.top_n)
+def zip_counts_of(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
+    return peers.metro_zip_counts(zip_wide(spark, source_dir), cfg.floor)
+
+
+def top_of(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
+    return peers.top_groups(zip_counts_of(spark, source_dir, cfg), cfg.top_n)

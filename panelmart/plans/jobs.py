@@ -25,6 +25,7 @@ from panelmart.operators import spread as sp
 from panelmart.operators.medians import group_medians
 from panelmart.operators.staging import floor_audit as _floor_audit
 from panelmart.plans import publish, refresh
+from panelmart.plans.growth_refresh import refresh_growth
 from panelmart.plans.inputs import (
     benchmark_of,
     focus_state_extract_rows,
@@ -38,10 +39,11 @@ from panelmart.plans.inputs import (
     staged_of,
     top_of,
     wide_tables,
+    zip_counts_of,
     zip_wide,
 )
 from panelmart.sources import extracts as ex
-from panelmart.sources.tables import file_status, join, materialize
+from panelmart.sources.tables import join, materialize
 from panelmart.sources.wide import (
     COUNTY_TABLE,
     CUTS_TABLE,
@@ -51,7 +53,7 @@ from panelmart.sources.wide import (
     read_table,
     table_path,
 )
-from panelmart.streaming import run_panel_stream
+from panelmart.streaming import release_of_files, run_panel_stream
 
 # ---------------------------------------------------------------- ingest and profiling
 
@@ -164,23 +166,23 @@ def cohort_medians_exact(spark: SparkSession, source_dir: str, cfg: PanelConfig
 
 def metro_zip_counts(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distinct zips per metro over all history after the floor."""
-    return peers.group_sizes(staged_of(spark, source_dir, cfg))
+    return zip_counts_of(spark, source_dir, cfg)
 
 
 def top_metros_by_zips(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     """The top-N metros by distinct zip count, ranked 1..N."""
-    return top_of(staged_of(spark, source_dir, cfg), cfg)
+    return top_of(spark, source_dir, cfg)
 
 
 def metro_monthly_medians(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Approximate median per top metro and month, with the exact row count."""
     staged = staged_of(spark, source_dir, cfg)
-    return peers.metro_monthly_medians(staged, top_of(staged, cfg), "approx", cfg.median_accuracy)
+    return peers.metro_monthly_medians(staged, top_of(spark, source_dir, cfg), "approx", cfg.median_accuracy)
 
 
 def _growth_rank(spark: SparkSession, source_dir: str, cfg: PanelConfig, method: str) -> DataFrame:
     staged = staged_of(spark, source_dir, cfg)
-    medians = peers.metro_monthly_medians(staged, top_of(staged, cfg), method, cfg.median_accuracy)
+    medians = peers.metro_monthly_medians(staged, top_of(spark, source_dir, cfg), method, cfg.median_accuracy)
     return peers.metro_growth_rank(medians, cfg.lag)
 
 
@@ -221,7 +223,7 @@ def median_reconciliation(spark: SparkSession, source_dir: str, cfg: PanelConfig
 def median_accuracy_audit(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Approximate benchmark medians against exact ones for every month and cohort."""
     staged = staged_of(spark, source_dir, cfg)
-    approx = bm.benchmark_mart(staged, cfg, "approx")
+    approx = bm.benchmark_mart(staged, cfg, "approx", zip_counts_of(spark, source_dir, cfg))
     exact = bm.cohort_medians(staged, "exact")
     return qa.median_accuracy_audit(approx, exact, bm.COHORTS, cfg.tolerance)
 
@@ -375,10 +377,16 @@ def county_off_peak(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEF
     return ins.off_peak(county_growth_of(spark, source_dir, cfg))
 
 
-def kpi_snapshot(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Latest-month headline figures and one county's distance from its peak."""
-    staged = staged_of(spark, source_dir, cfg)
-    benchmark = bm.benchmark_mart(staged, cfg)
+def kpi_snapshot(
+    spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """Latest-month headline figures and one county's distance from its peak.
+
+    The staged panel is stored first, so the wide file is unpivoted once for all figures.
+    """
+    root = out_root(spark, source_dir, out_dir, "kpi_snapshot")
+    staged = materialize(staged_of(spark, source_dir, cfg), join(root, "kpi_staged"))
+    benchmark = bm.benchmark_mart(staged, cfg, sizes=zip_counts_of(spark, source_dir, cfg))
     peaks = ins.off_peak(ins.county_growth(staged, cfg.lag, "approx", cfg.median_accuracy))
     return ins.kpi_snapshot(benchmark, peaks, cfg.area_state, cfg.area_county, cfg.top_n)
 
@@ -462,6 +470,14 @@ def release_revisions(spark: SparkSession, source_dir: str, earlier: DataFrame,
     return rv.revision_summary(cells)
 
 
+def incremental_refresh(
+    spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """Bring the growth mart that earlier calls stored to the current zip file, redoing only changed zips."""
+    root = join(out_root(spark, source_dir, out_dir, "incremental_refresh"), "zip_growth")
+    return refresh_growth(zip_wide(spark, source_dir), root, cfg)
+
+
 def published_marts(
     spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None
 ) -> DataFrame:
@@ -478,14 +494,13 @@ def zip_panel_stream_ingest(
     """Build the zip panel from the zip table read as a stream; a rerun resumes from its checkpoint.
 
     The checkpoint sits next to the sink in the output folder, so both survive the session
-    and a later run, in any session, continues where the last one stopped. A table in one file
-    is replaced whole by each release, so a new file starts a new sink.
+    and a later run, in any session, continues where the last one stopped. Files may be added
+    between runs; if a file read before is gone or changed, the table is a new release, which
+    starts a new sink.
     """
     source = table_path(source_dir, ZIP_TABLE)
     root = join(out_root(spark, source_dir, out_dir, "zip_panel_stream_ingest"), "stream")
-    status = file_status(spark, source)
-    if status is not None and not status.isDirectory():
-        root = join(root, f"{status.getModificationTime()}-{status.getLen()}")
+    root = join(root, f"release={release_of_files(spark, source, join(root, 'files'))}")
     return run_panel_stream(
         spark,
         source,

@@ -12,7 +12,7 @@ from panelmart.operators import benchmark as bm
 from panelmart.operators import growth as gr
 from panelmart.operators import reshape as rs
 from panelmart.operators import spread as sp
-from panelmart.plans.inputs import panel_of
+from panelmart.plans.inputs import panel_of, zip_counts_of
 from panelmart.sources.tables import join, materialize, publish_table
 from panelmart.sources.wide import CUTS_TABLE, LIST_TABLE, SALE_TABLE, read_table
 
@@ -49,7 +49,7 @@ def publish(spark: SparkSession, source_dir: str, root: str, cfg: PanelConfig) -
     ]
     staged = create_staged_view(spark, cfg)
     table(gr.growth_mart(staged, cfg), "zip_growth")
-    table(bm.benchmark_mart(staged, cfg), "metro_benchmark")
+    table(bm.benchmark_mart(staged, cfg, sizes=zip_counts_of(spark, source_dir, cfg)), "metro_benchmark")
     table(sp.spread_mart(reduce(DataFrame.unionByName, series), [cfg.focus_metro_name, cfg.national_name]), "spread")
     names = ["zip_long", *METRO_TABLES, "staged_zips", "zip_growth", "metro_benchmark", "spread"]
     listed = [

@@ -26,7 +26,7 @@ from panelmart.operators import quality as qa
 from panelmart.operators import reshape as rs
 from panelmart.operators import spread as sp
 from panelmart.operators.staging import stage
-from panelmart.plans.inputs import focus_state_rows, growth_where, metro_long_of, staged_of, zip_wide
+from panelmart.plans.inputs import focus_state_rows, growth_where, metro_long_of, staged_of, zip_counts_of, zip_wide
 from panelmart.sources import extracts as ex
 from panelmart.sources.tables import join, materialize
 from panelmart.sources.wide import COUNTY_TABLE, CUTS_TABLE, LIST_TABLE, SALE_TABLE, read_table
@@ -84,7 +84,7 @@ def build_marts_and_extracts(
     if metro_long is None:
         metro_long = metro_long_of(spark, source_dir)
     growth = materialize(gr.growth_mart(staged, cfg), join(root, "marts", "zip_growth"))
-    benchmark = materialize(bm.benchmark_mart(staged, cfg), join(root, "marts", "benchmark"))
+    benchmark = materialize(bm.benchmark_mart(staged, cfg, sizes=zip_counts_of(spark, source_dir, cfg)), join(root, "marts", "benchmark"))
     spread = materialize(
         sp.spread_mart(metro_long, [cfg.focus_metro_name, cfg.national_name]), join(root, "marts", "spread")
     )
@@ -177,7 +177,7 @@ def write_dashboard(
     The staged panel feeds every dataset, so it is stored once and each write scans it.
     """
     staged = materialize(staged_of(spark, source_dir, cfg), join(root, "dashboard", "_staged"))
-    benchmark = materialize(bm.benchmark_mart(staged, cfg), join(root, "dashboard", "_benchmark"))
+    benchmark = materialize(bm.benchmark_mart(staged, cfg, sizes=zip_counts_of(spark, source_dir, cfg)), join(root, "dashboard", "_benchmark"))
     growth = growth_where(staged, F.coalesce(F.col("is_focus_metro"), F.lit(False)), cfg)
     peaks = materialize(
         ins.off_peak(ins.county_growth(staged, cfg.lag, "approx", cfg.median_accuracy)),

@@ -39,6 +39,28 @@ def file_status(spark: SparkSession, path: str):
     return files.getFileStatus(at) if files.exists(at) else None
 
 
+def files_below(spark: SparkSession, path: str) -> set[tuple[str, int, int]]:
+    """Path, modification time and length of every data file of a table: one file or a folder of them."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = at.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(at, True)
+    out = set()
+    while found.hasNext():
+        status = found.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            out.add((status.getPath().toString(), status.getModificationTime(), status.getLen()))
+    return out
+
+
+def complete_parts(spark: SparkSession, root: str, name: str) -> list[int]:
+    """The numbers ``n`` of the folders ``<name>=n`` under ``root`` that a finished write left, ascending."""
+    if file_status(spark, root) is None:
+        return []
+    at = spark._jvm.org.apache.hadoop.fs.Path(root)
+    folders = [status.getPath().getName() for status in at.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(at)]
+    numbers = sorted(int(f.partition("=")[2]) for f in folders if f.startswith(f"{name}="))
+    return [n for n in numbers if file_status(spark, join(root, f"{name}={n}", "_SUCCESS")) is not None]
+
+
 def materialize(
     df: DataFrame,
     path: str,

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelmart.functions.periods import ID_COLUMNS, month_columns
 from panelmart.operators.reshape import zip_panel
-from panelmart.sources.tables import file_status
+from panelmart.sources.tables import file_status, files_below
 
 
 def _stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -31,6 +31,30 @@ def _stream_source(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
+_FILE_LOG = "release int, path string, modified long, length long"
+
+
+def release_of_files(spark: SparkSession, source_path: str, log_path: str) -> int:
+    """Number the release that the source's files belong to, and note the new files in a log.
+
+    As long as every file of the last release is still there unchanged, new ones add to it. A
+    file that went away or changed means that the table was replaced, so a new release begins.
+    """
+    now = files_below(spark, source_path)
+    seen: dict[int, set] = {}
+    if file_status(spark, log_path) is not None:
+        for row in spark.read.schema(_FILE_LOG).parquet(log_path).collect():
+            seen.setdefault(row["release"], set()).add(tuple(row)[1:])
+    release = max(seen, default=0)
+    if seen and not seen[release] <= now:
+        release += 1
+    new = sorted(now - seen.get(release, set()))
+    if new:
+        rows = spark.createDataFrame([(release, *f) for f in new], _FILE_LOG)
+        rows.coalesce(1).write.mode("append").parquet(log_path)
+    return release
+
+
 def panel_stream(wide_rows: DataFrame) -> DataFrame:
     """The streaming plan: drop region copies seen in any batch, then unpivot.
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from compare import duckdb_rows
+from compare import diff_rows, duckdb_rows
 from panelmart.plans import jobs
-from panelmart.plans.oracles import bound_queries
+from panelmart.plans.oracles import bound_queries, oracle_queries
 
 # job -> (key columns, columns bounded to 1%, columns that must match exactly)
 SHAPES = {
@@ -46,11 +46,27 @@ def test_growth_rank_keeps_the_exact_rows(spark, sf01):
     assert approx == exact
 
 
-def test_snapshot_follows_the_latest_month(spark, sf01):
-    snap = jobs.kpi_snapshot(spark, sf01).collect()
-    latest = max(r.month for r in jobs.cohort_medians_exact(spark, sf01).collect())
-    assert {r.month for r in snap} == {latest}
-    assert all(r.top_n == 50 and r.county == "Alderwick County" for r in snap)
+def test_growth_rank_has_the_exact_values(spark, sf01):
+    """With so few zips per metro the sketch holds every value, so its medians are exact."""
+    columns, expected = duckdb_rows(sf01, oracle_queries()["metro_growth_rank_exact"])
+    got = jobs.metro_growth_rank(spark, sf01)
+    assert got.columns == columns
+    assert not diff_rows([tuple(r) for r in got.collect()], expected)
+
+
+def test_snapshot_has_the_latest_values_of_its_sources(spark, sf01, scratch):
+    snap = jobs.kpi_snapshot(spark, sf01, out_dir=f"{scratch}/kpi").collect()
+    columns, rows = duckdb_rows(sf01, oracle_queries()["metro_benchmark_mart_exact"])
+    latest = dict(zip(columns, max(rows, key=lambda r: r[columns.index("month")])))
+    columns, rows = duckdb_rows(sf01, oracle_queries()["county_growth_exact"])
+    series = [dict(zip(columns, r)) for r in rows]
+    series = sorted((r["month"], r["county_median"]) for r in series if r["state"] == "RX" and r["county"] == "Alderwick County")
+    off_peak = series[-1][1] / max(v for _, v in series) - 1 if series else None
+    expected = (
+        latest["month"], latest["focus_median"], latest["focus_yoy"], latest["focus_rank"], 50, latest["national_median"],
+        "Alderwick County", off_peak,
+    )
+    assert not diff_rows([tuple(r) for r in snap], [expected])
 
 
 def test_off_peak_is_never_positive(spark, sf01):

@@ -182,6 +182,21 @@ def test_stream_reads_uris_and_replaced_files(spark, sf001, scratch):
     assert jobs.zip_panel_stream_ingest(spark, f"file:{folder}").count() == after
 
 
+def test_stream_follows_a_release_written_into_the_same_folder(spark, sf001, scratch):
+    source = tempfile.mkdtemp(prefix="folder-release-", dir=scratch)
+    path = os.path.join(source, "zip_home_values.parquet")
+    wide = spark.read.parquet(os.path.join(sf001, "zip_home_values.parquet"))
+    wide.repartition(2).write.parquet(path)
+    first = jobs.zip_panel_stream_ingest(spark, source).count()
+    # A file more adds its rows to the same release.
+    wide.limit(1).selectExpr("-1L AS region_id", "* EXCEPT (region_id)").write.mode("append").parquet(path)
+    assert jobs.zip_panel_stream_ingest(spark, source).count() > first
+    revised = wide.selectExpr("* EXCEPT (m_2020_01_31)", "m_2020_01_31 * 2 AS m_2020_01_31")
+    revised.repartition(2).write.mode("overwrite").parquet(path)
+    got = jobs.zip_panel_stream_ingest(spark, source).collect()
+    assert not diff_rows([tuple(r) for r in got], [tuple(r) for r in jobs.panel_of(spark, source).collect()])
+
+
 def test_benchmark_extract_files_are_in_month_order(spark, sf001, scratch):
     out = tempfile.mkdtemp(prefix="bench-", dir=scratch)
     rows = jobs.benchmark_extract(spark, sf001, out_dir=out).collect()

@@ -74,6 +74,21 @@ def test_header_guard():
     assert roles == ["id", "month", "invalid", "invalid"]
 
 
+def test_metro_tables_take_no_columns_of_smaller_areas(spark):
+    sale = metro_tables(spark)["median_sale_price"]
+    assert rs.metro_panel(sale, "median_sale_price").count() == 3
+    with pytest.raises(HeaderError):
+        rs.metro_panel(sale.withColumn("city", F.lit("One")), "median_sale_price")
+
+
+def test_zip_counts_without_unpivoting(spark, staged):
+    wide = zip_wide(spark)
+    low = wide.withColumns({c: F.lit(5.0) for c in wide.columns if c.startswith("m_")}).withColumn("region_name", F.lit("77777"))
+    nan = low.withColumns({c: F.lit(float("nan")) for c in wide.columns if c.startswith("m_")}).withColumn("metro", F.lit("Empty, BB"))
+    counts = {r.metro: r.zip_count for r in peers.metro_zip_counts(wide.union(low).union(nan), CFG.floor).collect()}
+    assert counts == {"Alpha-Beta, AA": 2, "Alpine, BB": 1} == {r.metro: r.zip_count for r in peers.group_sizes(staged).collect()}
+
+
 def test_floor_and_flags(panel, staged):
     audit = floor_audit(panel, 10000).first()
     assert (audit.total_rows, audit.dropped_rows) == (14, 1)
