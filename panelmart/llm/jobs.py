@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmart.llm import url_filter as uf
+from panelmart.llm.byte_repeats import remove_repeated_bytes
+from panelmart.llm.collocations import collocations
+from panelmart.llm.importance import resample
 from panelmart.llm.near_duplicates import near_duplicates
 from panelmart.llm.neighbours import nearest
 from panelmart.llm.packing import pack_documents
@@ -98,6 +101,22 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes in every document, how many lie in repeated strings of 400, and a digest of the others."""
+    kept = remove_repeated_bytes(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    return kept.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they read like the benchmark."""
+    return resample(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most often occur together."""
+    return collocations(_table(spark, source_dir, "documents"))
+
+
 URL_RULES = (
     uf.Rule("allow", "com", "/"), uf.Rule("block", "example.com", "/en/"), uf.Rule("allow", "www.example.com", "/en/"),
     uf.Rule("block", "net", "/es/"), uf.Rule("block", "net", "/fr/"),
