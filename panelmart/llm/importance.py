@@ -103,7 +103,11 @@ def _features(chunk: Chunk, words: tuple[bytes, ...], buckets: int) -> tuple[np.
 
 
 def frequent_words(texts: DataFrame, size: int = 50_000) -> tuple[bytes, ...]:
-    """The ``size`` most frequent words of up to ``LONGEST_ENTRY`` bytes in column ``text``, for the dictionary."""
+    """The most frequent words of up to ``LONGEST_ENTRY`` bytes in column ``text``, at most ``size``, for the dictionary.
+
+    A table of how many words are about as frequent sets the least count first, so that no more
+    than the dictionary itself is sent to the Spark driver.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,7 +118,16 @@ def frequent_words(texts: DataFrame, size: int = 50_000) -> tuple[bytes, ...]:
             yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in often], pa.binary()), pa.array([n for _, n in often], pa.int64())], ["word", "n"])
 
     counts = texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return tuple(bytes(r["word"]) for r in counts.orderBy(F.desc("n"), "word").limit(size).collect())
+    counts = stored(counts.withColumn("level", F.floor(8 * F.log2("n"))))
+    least, room = None, size
+    for row in counts.groupBy("level").agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+        room -= row["words"]
+        if room < 0:
+            break
+        least = row["level"]
+    if least is None:
+        return ()
+    return tuple(sorted(bytes(r["word"]) for r in counts.where(F.col("level") >= least).select("word").collect()))
 
 
 def bucket_counts(texts: DataFrame, words: tuple[bytes, ...], buckets: int = BUCKETS) -> np.ndarray:
