@@ -47,13 +47,18 @@ def _set_id(values: np.ndarray) -> int:
     return int(mix(np.add.reduce(mix(values ^ np.uint64(len(values))), keepdims=True)).view(np.int64)[0])
 
 
-def _sketch(values: np.ndarray) -> bytes:
-    """For each of ``COORDINATES`` random orders of all tokens, one byte of the set's first token."""
+def _first_tokens(values: np.ndarray) -> np.ndarray:
+    """The set's first token in each of ``COORDINATES`` random orders of all tokens."""
     ranks = np.concatenate([
         (part[:, None] * _MULTIPLIERS).min(0, keepdims=True)
         for part in np.array_split((values >> np.uint64(32)).astype(np.uint32), 1 + len(values) // 4096)
     ]).min(0)
-    return (mix(ranks.astype(np.uint64) + np.uint64(1)) >> np.uint64(56)).astype(np.uint8).tobytes()
+    return mix(ranks.astype(np.uint64) + np.uint64(1))
+
+
+def _picks(runs: int) -> np.ndarray:
+    """For each run, the random orders whose first tokens deal its buckets, level by level."""
+    return np.random.default_rng(3).permuted(np.tile(np.arange(COORDINATES), (runs, 1)), axis=1)
 
 
 def _search_plan(recall: float, depth: int) -> tuple[int, int]:
@@ -115,18 +120,19 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
         yield rest
 
 
-def _candidates(sets: DataFrame, recall: float, bucket_size: int, depth: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of set ids that link all sets a run brought together and found alike."""
+def _candidates(sets: DataFrame, least: int, picks: np.ndarray, bucket_size: int, depth: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of set ids that link all sets a run brought together and found alike.
+
+    Only ids are dealt; most sets are alone in their buckets, and the sketches follow for the others.
+    """
 
     def token(place: int) -> Column:
         return F.substring("sketch", int(place) + 1, 1)
 
-    least, runs = _search_plan(recall, depth)
-    rng = np.random.default_rng(3)
-    picks = rng.permuted(np.tile(np.arange(COORDINATES), (runs, 1)), axis=1)
-    dealt = sets.select("set_id", "sketch", F.explode(F.array(*(
-        F.struct(F.lit(r).alias("run"), F.xxhash64(F.lit(r), token(p[0]), token(p[1])).alias("bucket")) for r, p in enumerate(picks)
-    ))).alias("path")).select("path.run", "path.bucket", "set_id", "sketch")
+    def sketched(rows: DataFrame) -> DataFrame:
+        return rows.join(sets.select("set_id", "sketch"), "set_id")
+
+    dealt = sets.select("set_id", F.posexplode("buckets").alias("run", "bucket"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, 1):
@@ -140,13 +146,12 @@ def _candidates(sets: DataFrame, recall: float, bucket_size: int, depth: int) ->
 
     edges = []
     for level in range(1, depth + 1):
-        dealt = stored(dealt)
-        sizes = dealt.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-        small = dealt.join(sizes.where(F.col("n") <= bucket_size).select("bucket"), "bucket")
+        shared = stored(dealt.join(dealt.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"))
+        small = sketched(shared.where(F.col("n") <= bucket_size))
         edges.append(
             small.repartition("bucket").sortWithinPartitions("bucket").select("bucket", "set_id", "sketch").mapInArrow(compare, "a long, b long")
         )
-        large = dealt.join(sizes.where(F.col("n") > bucket_size).select("bucket"), "bucket")
+        large = shared.where(F.col("n") > bucket_size)
         if large.isEmpty():
             break
         if level == depth:
@@ -158,9 +163,9 @@ def _candidates(sets: DataFrame, recall: float, bucket_size: int, depth: int) ->
         nexts = [
             F.when(F.col("run") == r, F.array(*(
                 F.xxhash64("bucket", token(picks[r][2 * level + p])) for p in range(2)
-            ))) for r in range(runs)
+            ))) for r in range(len(picks))
         ]
-        dealt = large.select("run", F.explode(F.coalesce(*nexts)).alias("bucket"), "set_id", "sketch")
+        dealt = stored(sketched(large).select("set_id", "run", F.explode(F.coalesce(*nexts)).alias("bucket")))
     return reduce(DataFrame.union, edges)
 
 
@@ -212,8 +217,8 @@ def near_duplicates(
 
 
 def _with_row(docs: DataFrame) -> DataFrame:
-    """``docs``, stored with a number ``_row`` that tells all rows apart, as ids may repeat or be NULL."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    """All columns of ``docs`` as one, ``doc``, and a number ``_row`` that tells rows apart, as ids may repeat or be NULL."""
+    return stored(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("_row")))
 
 
 def _classes(
@@ -225,23 +230,31 @@ def _classes(
     That is the row with the smallest id; rows without an id come last.
     """
 
+    least, runs = _search_plan(recall, depth)
+    picks = _picks(runs)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sketches = [None] * len(batch), [None] * len(batch)
+            ids, sketches, buckets = ([None] * len(batch) for _ in range(3))
             for row, values in _sets(batch.column("text")):
-                ids[row], sketches[row] = _set_id(values), _sketch(values)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(ids, pa.int64()), pa.array(sketches, pa.binary())], names)
-
-    names = ["_row", "doc_id", "set_id", "sketch"]
-    texts = rows.select("_row", F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    members = stored(texts.mapInArrow(describe, "_row long, doc_id long, set_id long, sketch binary"))
+                tokens = _first_tokens(values)
+                ids[row], sketches[row] = _set_id(values), (tokens >> np.uint64(56)).astype(np.uint8).tobytes()
+                # Whole tokens, so that hardly any unlike sets meet.
+                buckets[row] = mix(mix(tokens[picks[:, 0]] + np.arange(runs, dtype=np.uint64)) ^ tokens[picks[:, 1]]).view(np.int64)
+            columns = pa.array(ids, pa.int64()), pa.array(sketches, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], names)
+
+    names = ["_row", "doc_id", "set_id", "sketch", "buckets"]
+    doc = F.col("doc")
+    texts = rows.select("_row", doc[id_column].cast("long").alias("doc_id"), doc[text_column].cast("string").alias("text"))
+    members = stored(texts.mapInArrow(describe, "_row long, doc_id long, set_id long, sketch binary, buckets array<long>"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
     sets = stored(members.where("set_id is not null").groupBy("set_id").agg(
-        first.alias("first"), F.count("*").alias("copies"), F.min("sketch").alias("sketch")
+        first.alias("first"), F.count("*").alias("copies"), F.min("sketch").alias("sketch"), F.min("buckets").alias("buckets")
     ))
-    groups = stored(connected_components(_candidates(sets, recall, bucket_size, depth)))
+    groups = stored(connected_components(_candidates(sets, least, picks, bucket_size, depth)))
     blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    compared = groups.join(blocks, "root").join(sets.drop("sketch").withColumnRenamed("set_id", "node"), "node").select(
+    compared = groups.join(blocks, "root").join(sets.drop("sketch", "buckets").withColumnRenamed("set_id", "node"), "node").select(
         "root", F.col("node").alias("set_id"), F.col("first._row").alias("first_row"), "copies", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("own")
     )
 
@@ -280,5 +293,5 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: st
     A text without words is a class of its own, so its row always stays.
     """
     rows = _with_row(docs)
-    extra = _classes(rows, id_column, text_column).where("_row <> first_row").select(F.col("_row").alias("_extra"))
-    return rows.join(extra, F.col("_row") == F.col("_extra"), "left_anti").select(*docs.columns)
+    extra = _classes(rows, id_column, text_column).where("_row <> first_row").select("_row")
+    return rows.join(extra, "_row", "left_anti").select("doc.*")
