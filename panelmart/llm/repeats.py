@@ -22,6 +22,9 @@ from panelmart.llm.text import chunks, cut, runs_of, smallest_of, words
 WINDOW = 35
 MINIMISER_WORDS = 5
 _NO_ID = -(1 << 63)
+# Text per bucket, which one task unpacks whole, and buckets per task.
+BUCKET_BYTES = 8 << 20
+_BUCKETS_PER_TASK = 8
 
 
 class Stretches(NamedTuple):
@@ -169,8 +172,13 @@ def _count(group: pa.Table, window: int) -> pa.Table:
 
 
 def repeated_ranges(texts: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Word ranges ``begin`` to ``end`` of each text (``id``, ``version``) that repeat in ``texts``."""
-    buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Word ranges ``begin`` to ``end`` of each text (``id``, ``version``) that repeat in ``texts``.
+
+    The number of buckets follows the size of the texts, so a bucket's share stays the same.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 1 + size // BUCKET_BYTES
+    tasks = max(buckets // _BUCKETS_PER_TASK, min(buckets, texts.sparkSession.sparkContext.defaultParallelism))
     frequent = texts.sparkSession.sparkContext.broadcast(frequent_minimisers(texts, buckets, window))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,34 +190,48 @@ def repeated_ranges(texts: DataFrame, window: int = WINDOW) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["bucket", "stretches", "body"])
 
     packed = texts.mapInArrow(pack, "bucket long, stretches binary, body binary")
-    return packed.groupBy("bucket").applyInArrow(
+    return packed.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(
         lambda group: _count(group, window), "id long, version long, begin long, end long"
     )
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW) -> DataFrame:
+    """``cut_repeats`` with the columns of ``docs`` beside the new ones.
+
+    A new column whose name ``docs`` has already gets an underscore more.
+    """
+    cut = cut_repeats(docs, id_column, text_column, window)
+    added = []
+    for name in cut.columns[1:]:
+        fresh = name
+        while fresh in docs.columns:
+            fresh += "_"
+        added.append(F.col(name).alias(fresh))
+    return cut.select("doc.*", *added)
+
+
+def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW) -> DataFrame:
     """Drop every word covered by a window of ``window`` words that starts anywhere else too.
 
     Words are runs of anything but ASCII white space. All copies of a passage go, also within
-    one document; windows are judged on the texts as they come in. ``docs`` keeps its columns
-    and gains ``n_words``, ``n_removed`` and ``kept_text``: the words left, one space apart.
+    one document; windows are judged on the texts as they come in. Returns ``doc``, a struct of
+    all columns of ``docs``, ``n_words``, ``n_removed`` and ``kept_text``: the words left, one space apart.
     A NULL text has no words. Rows with equal ids are judged one by one.
     """
-    text, doc = F.col(text_column).cast("string"), F.col(id_column).cast("long")
-    texts = docs.select(doc.alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
-    found = stored(repeated_ranges(texts, window))
-    by_text = found.groupBy(F.col("id").alias("_id"), F.col("version").alias("_version")).agg(
-        F.collect_list(F.struct("begin", "end")).alias("_ranges")
+    text = F.col(text_column).cast("string")
+    keyed = docs.select(
+        F.struct(*docs.columns).alias("doc"), F.coalesce(F.col(id_column).cast("long"), F.lit(_NO_ID)).alias("id"),
+        F.xxhash64(text).alias("version"), text.alias("text"),
     )
-    same = (F.coalesce(doc, F.lit(_NO_ID)) == F.col("_id")) & (F.xxhash64(text) == F.col("_version"))
-    joined = docs.join(by_text, same, "left").drop("_id", "_version")
-    place, ranges = docs.columns.index(text_column), len(docs.columns)
-    names = [*docs.columns, "n_words", "n_removed", "kept_text"]
+    found = stored(repeated_ranges(keyed.select("id", "version", "text"), window))
+    by_text = found.groupBy("id", "version").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
+    # The text is taken out of ``doc`` behind the join, so that it is shuffled once.
+    joined = keyed.drop("text").join(by_text, ["id", "version"], "left").select("doc", F.col("doc")[text_column].cast("string").alias("text"), "ranges")
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total, removed, kept = [], [], []
-            for data, cuts in zip(batch.column(place).cast(pa.binary()).to_pylist(), batch.column(ranges).to_pylist()):
+            for data, cuts in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("ranges").to_pylist()):
                 found = (data or b"").split()
                 n, at, left = len(found), 0, []
                 for begin, end in sorted((c["begin"], c["end"]) for c in cuts or []):
@@ -219,8 +241,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 total.append(n)
                 removed.append(n - len(left))
                 kept.append(b" ".join(left).decode("utf-8", "replace"))
-            columns = [*batch.columns[:ranges], pa.array(total), pa.array(removed), pa.array(kept, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, names)
+            columns = [batch.column("doc"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "n_words", "n_removed", "kept_text"])
 
-    schema = docs.select("*", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), F.lit("").alias("kept_text")).schema
+    schema = joined.select("doc", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"), F.lit("").alias("kept_text")).schema
     return joined.mapInArrow(drop, schema)
