@@ -210,7 +210,8 @@ def remove_repeated_bytes(
     by_text = found.join(cuts, ["key", "a", "b"]).select("id", "version", moved.alias("cuts")).groupBy("id", "version").agg(
         F.flatten(F.collect_set("cuts")).alias("cuts")
     )
-    joined = keyed.join(by_text, ["id", "version"], "left").select("row", "text", "cuts")
+    # The text is taken out of ``row`` behind the join, so that it is shuffled once.
+    joined = keyed.drop("text").join(by_text, ["id", "version"], "left").select("row", F.col("row")[text_column].cast("string").alias("text"), "cuts")
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
