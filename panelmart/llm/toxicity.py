@@ -112,16 +112,44 @@ def fit_factorization_machine(
     return params[0], params[1], float(params[2][0])
 
 
+def _telling_pairs(row: np.ndarray, term: np.ndarray, labels: np.ndarray, common: np.ndarray, min_association: float) -> np.ndarray:
+    """Those of the ``common`` terms that, with another, tell more or less than either alone.
+
+    A pair counts if its share of toxic texts lies ``min_association`` standard errors above, or
+    below, what both of its terms have by themselves.
+    """
+    place = np.full(int(max(term.max(initial=0), common.max(initial=0))) + 1, -1)
+    place[common] = np.arange(len(common))
+    keep = place[term] >= 0
+    row, term = row[keep], place[term[keep]]
+    both, toxic = np.zeros((2, len(common), len(common)), dtype=np.float32)
+    for first in range(0, len(labels), 2048):
+        part = slice(*np.searchsorted(row, [first, first + 2048]))
+        held = np.zeros((min(2048, len(labels) - first), len(common)), dtype=np.float32)
+        held[row[part] - first, term[part]] = 1
+        both += held.T @ held
+        held = held[labels[first : first + 2048] > 0]
+        toxic += held.T @ held
+    rate = np.diag(toxic) / np.maximum(np.diag(both), 1)
+    high, low = np.maximum.outer(rate, rate), np.minimum.outer(rate, rate)
+    above = (toxic - both * high) / np.sqrt(both * high * (1 - high) + 1)
+    below = (both * low - toxic) / np.sqrt(both * low * (1 - low) + 1)
+    telling = np.maximum(above, below) >= min_association
+    np.fill_diagonal(telling, False)
+    return common[telling.any(0)]
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-    label_column: str = "toxic", max_training_rows: int = 20_000, min_association: float = 6.0,
+    label_column: str = "toxic", max_training_rows: int = 20_000, min_association: float = 6.0, max_pair_terms: int = 1_000,
 ) -> ToxicityModel:
     """Fit on at most ``max_training_rows`` labelled documents, picked by a hash of their id.
 
     Only terms found in at least three training texts, and in one in 2,000, whose share among
-    toxic texts lies ``min_association`` standard errors off the expected one get weights: the
-    many rare words of a corpus would otherwise fit the training rows by chance. Without
-    labelled documents every text scores near 0.
+    toxic texts lies ``min_association`` standard errors off the expected one get weights, and
+    those of the ``max_pair_terms`` most frequent terms that tell as much in a pair: the many
+    rare words of a corpus would otherwise fit the training rows by chance. Without labelled
+    documents every text scores near 0.
     """
     chosen = (
         labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
@@ -144,13 +172,17 @@ def fit_toxicity(
     if not size["n"]:
         return ToxicityModel(np.zeros(0, dtype=np.uint64), np.zeros(0), np.zeros((0, 1)), -30.0)
     n, rate = size["n"], min(max(size["toxic"] / size["n"], 0.5 / size["n"]), 1 - 0.5 / size["n"])
-    # Only the telling terms and their places in the sample reach the Spark driver.
+    # Only the telling and the most frequent terms, and their places in the sample, reach the Spark driver.
     counts = sample.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
         F.count("*").alias("n"), F.sum("label").alias("toxic")
     )
     spread = F.sqrt(F.col("n") * rate * (1 - rate) * (1 - F.col("n") / n)) + 1e-9
     telling = (F.col("n") >= max(3, n / 2000)) & (F.abs(F.col("toxic") - F.col("n") * rate) >= min_association * spread)
-    terms = np.sort(counts.where(telling).select("term").toArrow().column("term").to_numpy().view(np.uint64))
+    alone = counts.where(telling).select("term").toArrow().column("term").to_numpy().view(np.uint64)
+    # A term in every text pairs with nothing that tells more than the other alone.
+    frequent = counts.where(F.col("n") < n).orderBy(F.desc("n"), "term").limit(max_pair_terms).select("term")
+    common = frequent.toArrow().column("term").to_numpy().view(np.uint64)
+    terms = np.union1d(alone, common)
 
     def places_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,8 +192,12 @@ def fit_toxicity(
     found = sample.mapInArrow(places_of, "label int, places array<int>").toArrow().combine_chunks()
     places = found.column("places").combine_chunks()
     row = np.repeat(np.arange(len(found)), places.value_lengths().to_numpy())
-    labels = found.column("label").to_numpy().astype(float)
-    return ToxicityModel(terms, *fit_factorization_machine(row, places.flatten().to_numpy(), labels, len(terms)))
+    labels, term = found.column("label").to_numpy().astype(float), places.flatten().to_numpy()
+    paired = _telling_pairs(row, term, labels, np.searchsorted(terms, common), min_association)
+    chosen = np.union1d(np.searchsorted(terms, alone), paired)
+    kept = np.isin(term, chosen)
+    fitted = fit_factorization_machine(row[kept], np.searchsorted(chosen, term[kept]), labels, len(chosen))
+    return ToxicityModel(terms[chosen], *fitted)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -110,6 +110,16 @@ def test_one_row_of_each_class_stays_whatever_its_id(spark):
     assert kept == Counter([(1, "a"), (2, "b"), (3, "c"), (None, "d")])
 
 
+def test_columns_named_like_the_operators_own_come_back_unchanged(docs):
+    own = ["_row", "_extra", "doc", "id", "version", "_id", "_version", "n_words", "n_removed", "kept_text", "first_row"]
+    marked = docs.select("*", *(F.concat(F.lit(f"{name} "), F.col("doc_id")).alias(name) for name in own))
+    expected = {r.doc_id: r for r in marked.where("doc_id is not null").collect()}
+    kept, cut = keep_one_of_each(marked), remove_repeats(marked)
+    assert kept.columns == marked.columns and cut.columns == [*marked.columns, "n_words_", "n_removed_", "kept_text_"]
+    for r in [*kept.collect(), *cut.collect()]:
+        assert r.doc_id is None or tuple(r)[: len(marked.columns)] == tuple(expected[r.doc_id])
+
+
 def test_packing_places_every_token_once(docs, rows, ranks_file):
     from tokenizers import Tokenizer
 
@@ -233,6 +243,20 @@ def test_toxicity_carries_over_to_inflected_forms(spark):
     assert unseen >= 0.5 > clean
 
 
+@pytest.mark.parametrize("only_one", [False, True])
+def test_toxicity_learns_words_that_tell_only_together(spark, only_one):
+    # Made-up words: "vexolk" and "grumpf" are harmless alone, or (``only_one``) harmless together.
+    rng = np.random.default_rng(2)
+    first, second = rng.random((2, 3000)) < (0.5 if only_one else 0.2)
+    toxic = first ^ second if only_one else first & second
+    filler = [f"word{'abcdefghij'[k]}" for k in range(10)]
+    texts = [" ".join([*rng.choice(filler, 8), *(["vexolk"] * int(a)), *(["grumpf"] * int(b))]) for a, b in zip(first, second)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame(list(enumerate(toxic.astype(int).tolist())), "doc_id long, toxic int")
+    scores = fit_toxicity(docs, labels).score(pa.array(["worda wordb", "worda vexolk", "wordb grumpf", "worda vexolk grumpf"]))
+    assert (scores >= 0.5).tolist() == ([False, True, True, False] if only_one else [False, False, False, True])
+
+
 def test_empty_tables_and_missing_labels(spark, docs, ranks_file):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
