@@ -1,7 +1,10 @@
 """Turn raw documents into packed training sequences, stage by stage.
 
 Each stage takes the documents that the one before it kept and returns documents again, with
-the same columns; the last returns where each document lies in the packed sequences.
+the same columns; the last returns where each document lies in the packed sequences. Columns may
+have any names beside ``doc_id``, ``text`` and ``n_chars``. NULL and empty texts are judged like
+others by the models, are never near-duplicates, and stay as they are when passages are cut. Of
+repeated rows one stays. Without documents, or without labels, nothing is rejected.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from panelmart.llm.near_duplicates import keep_one_of_each
 from panelmart.llm.packing import pack_documents
 from panelmart.llm.quality import document_statistics, fit_quality, keep_good
-from panelmart.llm.repeats import remove_repeats
+from panelmart.llm.repeats import cut_repeats
 from panelmart.llm.store import stored
 from panelmart.llm.toxicity import drop_toxic, fit_toxicity
 
@@ -41,10 +44,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take repeated passages out of the texts; texts without any stay as they are."""
-    cut = remove_repeats(docs)
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    length = F.when(F.col("n_removed") > 0, F.char_length("kept_text").cast("long")).otherwise(F.col("n_chars"))
-    return cut.withColumns({"text": text, "n_chars": length}).select(*docs.columns)
+    shorter = F.col("n_removed") > 0
+    changed = {
+        "text": F.when(shorter, F.col("kept_text")).otherwise(F.col("doc.text")),
+        "n_chars": F.when(shorter, F.char_length("kept_text").cast("long")).otherwise(F.col("doc.n_chars")),
+    }
+    return cut_repeats(docs).select(*(changed.get(name, F.col("doc")[name]).alias(name) for name in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
