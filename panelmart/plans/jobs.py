@@ -22,6 +22,7 @@ from panelmart.operators import quality as qa
 from panelmart.operators import reshape as rs
 from panelmart.operators import revisions as rv
 from panelmart.operators import spread as sp
+from panelmart.operators import trends as tr
 from panelmart.operators.medians import group_medians
 from panelmart.operators.staging import floor_audit as _floor_audit
 from panelmart.plans import publish, refresh
@@ -459,6 +460,30 @@ def metro_seller_pressure(
     return pr.seller_pressure(medians, series, pairs, cfg.national_name, cfg.lag)
 
 
+def matched_trend(
+    spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """Per cohort and month, the trend of zips observed in consecutive months beside the median's."""
+    root = out_root(spark, source_dir, out_dir, "matched_trend")
+    staged = materialize(staged_of(spark, source_dir, cfg), join(root, "trend_staged"))
+    return tr.matched_trend(staged, bm.cohort_medians(staged, "exact"))
+
+
+def metro_downturns(spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every downturn of every metro's median value: peak, trough, depth, length and recovery."""
+    staged = staged_of(spark, source_dir, cfg).where("metro is not null")
+    return tr.downturns(group_medians(staged, ["metro", "month"], method="exact", name="metro_median"))
+
+
+def price_cut_lead(
+    spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """How a metro's price-cut gap to the nation relates to its value growth 0 to 24 months later."""
+    root = out_root(spark, source_dir, out_dir, "price_cut_lead")
+    pressure = materialize(metro_seller_pressure(spark, source_dir, cfg, root), join(root, "seller_pressure"))
+    return tr.lead_relation(pressure, "metro", "cut_gap_pp", "metro_yoy").withColumnsRenamed({"keys": "metros", "slope": "growth_per_point"})
+
+
 def release_revisions(spark: SparkSession, source_dir: str, earlier: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Per month, the values that the zip file revised, added and withdrew since ``earlier``.
 
