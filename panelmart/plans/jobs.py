@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelmart.config import DEFAULT_CONFIG, PanelConfig
 from panelmart.operators import benchmark as bm
+from panelmart.operators import forecast as fc
 from panelmart.operators import growth as gr
 from panelmart.operators import insights as ins
 from panelmart.operators import peers
@@ -484,6 +485,15 @@ def price_cut_lead(
     return tr.lead_relation(pressure, "metro", "cut_gap_pp", "metro_yoy").withColumnsRenamed({"keys": "metros", "slope": "growth_per_point"})
 
 
+def value_forecast(
+    spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None
+) -> DataFrame:
+    """Every zip's value for the next twelve months, and the same from a year earlier beside what came."""
+    root = out_root(spark, source_dir, out_dir, "value_forecast")
+    staged = materialize(staged_of(spark, source_dir, cfg), join(root, "forecast_staged"))
+    return fc.value_forecast(staged, staged.agg(F.max("month")).first()[0])
+
+
 def release_revisions(spark: SparkSession, source_dir: str, earlier: DataFrame, out_dir: str | None = None) -> DataFrame:
     """Per month, the values that the zip file revised, added and withdrew since ``earlier``.
 
@@ -504,10 +514,13 @@ def incremental_refresh(
 
 
 def published_marts(
-    spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None
+    spark: SparkSession, source_dir: str, cfg: PanelConfig = DEFAULT_CONFIG, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Publish the long tables, the staged view and the marts by name; list their rows and months."""
-    return publish.publish(spark, source_dir, out_root(spark, source_dir, out_dir, "published_marts"), cfg)
+    """Publish the long tables, the staged view and the marts by name; list their rows and months.
+
+    Tables of these names in ``database`` (default: the session's current one) are replaced.
+    """
+    return publish.publish(spark, source_dir, out_root(spark, source_dir, out_dir, "published_marts"), cfg, database)
 
 
 # ---------------------------------------------------------------- streaming

@@ -22,6 +22,14 @@ def test_published_names_can_be_queried_and_replaced(spark, sf001, scratch):
     assert spark.sql("SELECT count(*) AS n FROM staged_zips").first().n == sum(r.value > 10000 for r in few)
 
 
+def test_marts_of_another_database_are_left_alone(spark, sf001, scratch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS home_values")
+    own = publish_table(spark.createDataFrame([(1,)], "kept int"), "spread", f"{scratch}/own_spread")
+    listed = jobs.published_marts(spark, sf001, out_dir=f"{scratch}/elsewhere", database="home_values")
+    assert listed.count() == 8 and spark.table("home_values.staged_zips").count() > 0
+    assert spark.table("spread").columns == own.columns
+
+
 def test_staged_view_quotes_its_parameters(spark, scratch):
     rows = [("1", "O'X", "L'A, B", "C", d("2020-01-31"), 20000.0)]
     publish_table(spark.createDataFrame(rows, "zip_code string, state string, metro string, county string, month date, value double"), "zip_long", f"{scratch}/quoted")
