@@ -144,6 +144,16 @@ def _candidates(sets: DataFrame, least: int, picks: np.ndarray, bucket_size: int
                 if linked.any():
                     yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
 
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, hub = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8).reshape(len(batch), -1) for c in ("sketch", "hub_sketch"))
+            apart = pa.array((own != hub).sum(1).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], apart], [*batch.schema.names[:5], "apart"])
+
+    # Sketches of a similar pair differ in at most ``reach`` places. So whatever is similar to a set
+    # within ``near`` places of its bucket's hub lies within ``near + reach`` places of the hub.
+    reach = COORDINATES - least
+    near = reach // 2
     edges = []
     for level in range(1, depth + 1):
         shared = stored(dealt.join(dealt.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"))
@@ -154,18 +164,24 @@ def _candidates(sets: DataFrame, least: int, picks: np.ndarray, bucket_size: int
         large = shared.where(F.col("n") > bucket_size)
         if large.isEmpty():
             break
+        hubs = large.groupBy("bucket").agg(F.min("set_id").alias("hub"))
         if level == depth:
             # These agree in every token picked so far: one star links them all.
-            hub = large.groupBy("bucket").agg(F.min("set_id").alias("b"))
-            edges.append(large.join(hub, "bucket").select(F.col("set_id").alias("a"), "b"))
+            edges.append(large.join(hubs, "bucket").select(F.col("set_id").alias("a"), F.col("hub").alias("b")))
             break
-        # Two picks each, so that a similar pair is seldom parted by both.
+        # One star links a hub's surroundings; the sets next to it have then met all that is similar to them.
+        hubs = stored(hubs.join(sets.select(F.col("set_id").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub"))
+        measured = stored(sketched(large).join(hubs, "bucket").select("set_id", "run", "bucket", "sketch", "hub", "hub_sketch").mapInArrow(
+            measure, "set_id long, run int, bucket long, sketch binary, hub long, apart int"
+        ))
+        edges.append(measured.where(F.col("apart") <= near + reach).select(F.col("set_id").alias("a"), F.col("hub").alias("b")))
+        # Two picks each for the others, so that a similar pair is seldom parted by both.
         nexts = [
             F.when(F.col("run") == r, F.array(*(
                 F.xxhash64("bucket", token(picks[r][2 * level + p])) for p in range(2)
             ))) for r in range(len(picks))
         ]
-        dealt = stored(sketched(large).select("set_id", "run", F.explode(F.coalesce(*nexts)).alias("bucket")))
+        dealt = stored(measured.where(F.col("apart") > near).select("set_id", "run", F.explode(F.coalesce(*nexts)).alias("bucket")))
     return reduce(DataFrame.union, edges)
 
 

@@ -101,6 +101,15 @@ def test_pairs_that_are_just_similar_enough_are_found(spark):
     assert near_duplicates(docs).where("n_links = 1 and class_id = doc_id - doc_id % 2").count() >= 0.9995 * 2 * pairs
 
 
+@pytest.mark.parametrize("bucket_size", [500, 8, 2])
+def test_no_link_is_lost_where_buckets_are_too_large_to_compare(spark, bucket_size):
+    # Made-up texts, each shifted by three words: similar to the next three, and the last ones share nothing with the first.
+    texts = [" ".join(f"w{k}" for k in range(3 * i, 3 * i + 100)) for i in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {tuple(r) for r in near_duplicates(docs, bucket_size=bucket_size).collect()}
+    assert got == {(i, 0, min(i, 3) + min(119 - i, 3)) for i in range(120)}
+
+
 def test_one_row_of_each_class_stays_whatever_its_id(spark):
     # Made-up texts; ids repeat, are missing, or stand for two texts.
     a, b, c, d = (" ".join(f"{name}{k}" for k in range(100)) for name in "abcd")
