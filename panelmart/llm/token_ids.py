@@ -23,7 +23,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class TokenEncoder:
     """Encodes texts word by word and remembers the first ``remember`` words it meets."""
 
-    def __init__(self, ranks: dict[bytes, int], remember: int = 400_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], remember: int = 100_000) -> None:
         import tiktoken
 
         self._encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
