@@ -17,6 +17,9 @@ counts rows per (group, bucket), which map-side aggregation shrinks before the s
 
 Bucketing is monotone in the value, so the rank of a bucket's rows is the rows below it plus
 their order inside it. The answer is exact and does not depend on partitioning or row order.
+
+Counting shrinks only groups with many rows in a task. Many small groups (the months of every
+metro) would cross the network in each pass, so they are moved once and ranked by a window.
 """
 
 from __future__ import annotations
@@ -95,6 +98,7 @@ def order_statistics(
     buckets: int = 4096,
     cells_per_octave: int = 64,
     few_groups: bool = False,
+    window_rows: int = 1 << 20,
 ) -> DataFrame:
     """Exact order statistics per group: ``keys..., n, <name>...`` for each rank rule.
 
@@ -102,19 +106,49 @@ def order_statistics(
     Rows whose value is NULL or NaN must be removed by the caller. Groups without rows are
     absent; a NULL key is a group like any other.
 
-    The narrow ``(keys, value)`` input is written once, since three passes read it. The first
-    counts values on a logarithmic grid (1.1% wide cells by default), the second splits the
-    cell with the wanted rank into ``buckets`` equal ones, and the last ranks the distinct
-    values of one of those by their counts. Every pass combines counts before its shuffle, so
-    a group may hold any share of the rows, and repeated values cost nothing.
+    The narrow ``(keys, value)`` input is written once, since several passes read it. Groups of
+    up to ``window_rows`` rows are sorted in a window. Larger ones, and the few that share a
+    hash with them, are counted in three passes. So is everything with ``few_groups``, which says
+    that the number of groups has a known small bound.
+    """
+    keys = list(keys)
+    base = stash(df.select(*keys, F.col(value).cast("double").alias("_v")))
+    if few_groups:
+        return _refined(base, keys, ranks, buckets, cells_per_octave, few_groups)
+    # Rows are counted by a hash of their group: a short table, whatever the number of groups.
+    part = F.pmod(F.xxhash64(*keys), F.lit(1 + 8 * base.count() // window_rows))
+    crowded = [r["part"] for r in base.groupBy(part.alias("part")).count().where(F.col("count") > window_rows).collect()]
+    if not crowded:
+        return _sorted(base, keys, ranks)
+    return _sorted(base.where(~part.isin(crowded)), keys, ranks).unionByName(
+        _refined(base.where(part.isin(crowded)), keys, ranks, buckets, cells_per_octave, few_groups)
+    )
+
+
+def _sorted(base: DataFrame, keys: list[str], ranks: Mapping[str, RankRule]) -> DataFrame:
+    """Order statistics of groups small enough to be sorted in one task."""
+    group = Window.partitionBy(*keys)
+    ranked = base.select(*keys, "_v", F.row_number().over(group.orderBy("_v")).alias("_r"), F.count(F.lit(1)).over(group).alias("_n"))
+    return ranked.groupBy(*keys).agg(
+        F.max("_n").alias("n"), *[F.max(F.when(F.col("_r") == rule(F.col("_n")), F.col("_v"))).alias(name) for name, rule in ranks.items()]
+    )
+
+
+def _refined(
+    base: DataFrame, keys: list[str], ranks: Mapping[str, RankRule], buckets: int, cells_per_octave: int, few_groups: bool
+) -> DataFrame:
+    """Order statistics of groups of any size, by counting in ever finer buckets.
+
+    The first pass counts values on a logarithmic grid (1.1% wide cells by default), the second
+    splits the cell with the wanted rank into ``buckets`` equal ones, and the last ranks the
+    distinct values of one of those by their counts. Every pass combines counts before its
+    shuffle, so a group may hold any share of the rows, and repeated values cost nothing.
 
     Set ``few_groups`` when the number of groups has a known small bound (months, or the top-N
     peers times months): the per-group bucket table is then broadcast to the scan instead of
     shuffling the input. Otherwise the planner picks the join from measured sizes.
     """
-    keys = list(keys)
     gkeys = [*keys, "_t"]
-    base = stash(df.select(*keys, F.col(value).cast("double").alias("_v")))
     counted = [F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")]
 
     hist = base.groupBy(*keys, _log_bucket(F.col("_v"), cells_per_octave).alias("_b")).agg(*counted)

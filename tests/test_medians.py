@@ -97,3 +97,25 @@ def test_refinement_path_is_exact(spark):
     for g, vs in values.items():
         s = sorted(vs)
         assert got[g] == (len(s), s[(len(s) + 1) // 2 - 1], s[len(s) // 2])
+
+
+@pytest.mark.parametrize("window_rows", [100, 1000])
+def test_large_and_small_groups_are_exact_together(spark, window_rows):
+    """Groups on both sides of the size up to which a window sorts them, one without a key."""
+    from panelmart.operators.medians import lower_rank, order_statistics, upper_rank
+
+    rows = [(g if g else None, v) for g, v in _groups(4)]
+    df = spark.createDataFrame(rows, "g int, v double").repartition(3)
+    got = order_statistics(df, ["g"], "v", {"lo": lower_rank, "hi": upper_rank}, window_rows=window_rows).collect()
+    values: dict[int | None, list[float]] = {}
+    for g, v in rows:
+        values.setdefault(g, []).append(v)
+    expected = {(g, len(vs), sorted(vs)[(len(vs) + 1) // 2 - 1], sorted(vs)[len(vs) // 2]) for g, vs in values.items()}
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+
+
+def test_many_small_groups_are_moved_once(spark):
+    """Every row goes through one shuffle by group, not one per counting pass."""
+    df = spark.range(60000).select((F.col("id") % 20000).alias("g"), F.col("id").cast("double").alias("v"))
+    plan = exact_lower_median(df, ["g"], "v")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
