@@ -1,30 +1,42 @@
 """Keep every release's values, stored once per change, so that old figures can be reproduced.
 
 Downloads of a past release are gone once the next one is out. The history under ``root`` has a
-folder ``release=n`` per release, which holds only the cells that the release changed: their new
-value, or NULL where it withdrew one. A release is compared with the history, not with an
+folder ``release=n`` per release, which holds only the cells that the release changed, a row per
+region: their ``months`` and what they ``held``, the new value or NULL where it withdrew one. A release is compared with the history, not with an
 earlier download, and its folder is written whole, so a stopped run is simply run again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmart.config import DEFAULT_CONFIG, PanelConfig
 from panelmart.functions.columns import safe_ratio
+from panelmart.functions.periods import ID_COLUMNS, month_columns
 from panelmart.operators.benchmark import tag_cohorts
 from panelmart.operators.medians import exact_lower_median
-from panelmart.operators.reshape import unpivot_periods
+from panelmart.operators.reshape import CELLS, pack_periods
 from panelmart.operators.staging import apply_floor, flag_geography
 from panelmart.sources.tables import complete_parts, join
 
 
 def _changes(spark: SparkSession, root: str, releases: list[int]) -> DataFrame:
-    log = spark.read.schema("region_id long, month date, value double, release long").parquet(root) if releases else None
-    if log is None:
-        return spark.createDataFrame([], "region_id long, month date, value double, release long")
-    return log.where(F.col("release").isin(releases))
+    if not releases:
+        return spark.createDataFrame([], "region_id long, release long, months array<date>, held array<double>")
+    log = spark.read.option("basePath", root).parquet(*(join(root, f"release={r}") for r in releases))
+    return log.select("region_id", F.col("release").cast("long").alias("release"), "months", "held")
+
+
+def _by_region(parts: DataFrame) -> DataFrame:
+    """``region_id`` with ``cells``, all its ``month, release, value`` in this order.
+
+    A region's values travel as one array instead of a row per month. Where a release has several
+    values for a month, the largest is the last of them.
+    """
+    gathered = parts.groupBy("region_id").agg(F.collect_set(F.struct("release", "months", "held")).alias("parts"))
+    return gathered.selectExpr("region_id", """sort_array(flatten(transform(parts, p -> transform(p.months, (m, i) ->
+        named_struct('month', m, 'release', p.release, 'value', nanvl(get(p.held, i), CAST(NULL AS DOUBLE))))))) AS cells""")
 
 
 def add_release(wide: DataFrame, root: str, release: int) -> None:
@@ -38,36 +50,36 @@ def add_release(wide: DataFrame, root: str, release: int) -> None:
     latest = known[-1] if known else release - 1
     if release not in (latest, latest + 1):
         raise ValueError(f"the history ends with release {latest}; release {release} cannot follow it")
-    before = _as_of(_changes(spark, root, [r for r in known if r < release]))
-    none = F.lit(None).cast("double")
-    sides = unpivot_periods(wide, ["region_id"], dedupe=True).select("region_id", "month", F.col("value").alias("new"), none.alias("old")).union(
-        before.select("region_id", "month", none, "value")
-    )
-    cells = sides.groupBy("region_id", "month").agg(F.max("new").alias("new"), F.max("old").alias("old"))
-    changed = cells.where(~F.col("new").eqNullSafe(F.col("old"))).select("region_id", "month", F.col("new").alias("value"))
-    changed.write.mode("overwrite").parquet(join(root, f"release={release}"))
-
-
-def _as_of(changes: DataFrame) -> DataFrame:
-    last = changes.groupBy("region_id", "month").agg(F.max(F.struct("release", "value")).alias("last"))
-    return last.select("region_id", "month", F.col("last.value").alias("value")).where("value is not null")
+    months = month_columns(wide.columns, ID_COLUMNS, "table")
+    dates = F.expr("array(" + ", ".join(f"DATE'{day.isoformat()}'" for _, day in months) + ")")
+    now = pack_periods(wide, ["region_id"], months).select("region_id", F.lit(release).cast("long").alias("release"), dates.alias("months"), F.col(CELLS).alias("held"))
+    cells = _by_region(now.union(_changes(spark, root, [r for r in known if r < release])))
+    once = cells.selectExpr("region_id", """filter(cells, (c, i) ->
+        NOT (get(cells, i + 1).month <=> c.month AND get(cells, i + 1).release <=> c.release)) AS cells""")
+    new = f"IF(c.release = {release}, c.value, NULL)"
+    old = f"IF(c.release < {release}, c.value, IF(get(cells, i - 1).month <=> c.month, get(cells, i - 1).value, NULL))"
+    changed = once.selectExpr("region_id", f"""transform(
+        filter(cells, (c, i) -> NOT get(cells, i + 1).month <=> c.month AND NOT {new} <=> {old}),
+        c -> named_struct('month', c.month, 'value', {new})) AS changed""")
+    changed.selectExpr("region_id", "changed.month AS months", "changed.value AS held").write.mode("overwrite").parquet(join(root, f"release={release}"))
 
 
 def values_as_of(spark: SparkSession, root: str, release: int) -> DataFrame:
     """``region_id, month, value``: exactly the cells with a value that ``release`` had."""
-    known = complete_parts(spark, root, "release")
-    if release not in known:
+    if release not in complete_parts(spark, root, "release"):
         raise ValueError(f"release {release} is not in the history")
-    return _as_of(_changes(spark, root, [r for r in known if r <= release]))
+    runs = value_runs(spark, root).where(F.lit(release).between(F.col("first_release"), F.col("last_release")))
+    return runs.select("region_id", "month", "value")
 
 
 def value_runs(spark: SparkSession, root: str) -> DataFrame:
     """Every value with the unbroken run of releases that held it, as ``first_release`` to ``last_release``."""
     known = complete_parts(spark, root, "release")
-    by_cell = Window.partitionBy("region_id", "month").orderBy("release")
-    until = F.coalesce(F.lead("release").over(by_cell) - 1, F.lit(max(known, default=0)).cast("long"))
-    runs = _changes(spark, root, known).withColumn("last_release", until).where("value is not null")
-    return runs.select("region_id", "month", "value", F.col("release").alias("first_release"), "last_release")
+    runs = _by_region(_changes(spark, root, known)).selectExpr("region_id", f"""transform(cells, (c, i) -> named_struct(
+        'month', c.month, 'value', c.value, 'first_release', c.release,
+        'last_release', IF(get(cells, i + 1).month <=> c.month, get(cells, i + 1).release - 1, {max(known, default=0)}L))) AS runs""")
+    # The outer form, as the plain one would add a filter that builds the arrays again.
+    return runs.selectExpr("region_id", "inline_outer(runs)").where("value is not null")
 
 
 def headline_vintages(runs: DataFrame, wide: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -77,7 +89,8 @@ def headline_vintages(runs: DataFrame, wide: DataFrame, cfg: PanelConfig = DEFAU
     ``revision`` compares with the latest release's median, which is NULL where it has none.
     """
     places = wide.select(F.col("region_id").cast("long").alias("region_id"), "state", "metro").dropDuplicates(["region_id"])
-    cells = apply_floor(runs, cfg.floor).join(places, "region_id")
+    # The runs lie by region already; a hash join neither moves nor sorts them.
+    cells = apply_floor(runs, cfg.floor).join(places.hint("shuffle_hash"), "region_id")
     flagged = flag_geography(cells, cfg.focus_state, cfg.focus_prefix)
     shown = tag_cohorts(flagged, "first_release", "last_release").select(
         F.explode(F.sequence("first_release", "last_release")).alias("release"), "month", "cohort", "value"

@@ -46,6 +46,19 @@ def test_any_release_can_be_read_back(spark, tmp_path):
         history.values_as_of(spark, root, 9)
 
 
+def test_a_region_is_moved_and_stored_as_one_row(spark, tmp_path):
+    """Also with copies, rows that differ under one id, and NaN."""
+    root = str(tmp_path / "history")
+    wide = zip_wide(spark)
+    other = wide.where("region_id = 1").withColumn("m_2020_01_31", F.lit(7e5)).withColumn("m_2020_02_29", F.lit(float("nan")))
+    history.add_release(wide.union(wide).union(other), root, 1)
+    stored = spark.read.parquet(os.path.join(root, "release=1"))
+    assert stored.count() == stored.select("region_id").distinct().count() == wide.select("region_id").distinct().count()
+    got = {(r.region_id, r.month): r.value for r in history.values_as_of(spark, root, 1).collect()}
+    expected = {(r.region_id, r.month): r.value for r in unpivot_periods(wide, ["region_id"], dedupe=True).collect()}
+    assert got == expected | {(1, d("2020-01-31")): 7e5}
+
+
 def test_a_new_release_leaves_older_headlines_alone(spark, tmp_path):
     root = str(tmp_path / "history")
     shown = []
