@@ -99,6 +99,7 @@ def order_statistics(
     cells_per_octave: int = 64,
     few_groups: bool = False,
     window_rows: int = 1 << 20,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Exact order statistics per group: ``keys..., n, <name>...`` for each rank rule.
 
@@ -109,10 +110,12 @@ def order_statistics(
     The narrow ``(keys, value)`` input is written once, since several passes read it. Groups of
     up to ``window_rows`` rows are sorted in a window. Larger ones, and the few that share a
     hash with them, are counted in three passes. So is everything with ``few_groups``, which says
-    that the number of groups has a known small bound.
+    that the number of groups has a known small bound. ``is_stored`` says that ``df`` is cheap to
+    read again from stored files, and need not be written.
     """
     keys = list(keys)
-    base = stash(df.select(*keys, F.col(value).cast("double").alias("_v")))
+    base = df.select(*keys, F.col(value).cast("double").alias("_v"))
+    base = base if is_stored else stash(base)
     if few_groups:
         return _refined(base, keys, ranks, buckets, cells_per_octave, few_groups)
     # Rows are counted by a hash of their group: a short table, whatever the number of groups.
@@ -188,10 +191,10 @@ def _refined(
 
 
 def exact_lower_median(
-    df: DataFrame, keys: Sequence[str], value: str = "value", name: str = "median", few_groups: bool = False
+    df: DataFrame, keys: Sequence[str], value: str = "value", name: str = "median", few_groups: bool = False, is_stored: bool = False
 ) -> DataFrame:
     """``keys..., n, <name>``: the smallest value with at least half the group's rows at or below it."""
-    return order_statistics(df, keys, value, {name: lower_rank}, few_groups=few_groups)
+    return order_statistics(df, keys, value, {name: lower_rank}, few_groups=few_groups, is_stored=is_stored)
 
 
 def exact_interpolated_median(

@@ -8,14 +8,14 @@ earlier download, and its folder is written whole, so a stopped run is simply ru
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelmart.config import DEFAULT_CONFIG, PanelConfig
 from panelmart.functions.columns import safe_ratio
 from panelmart.functions.periods import ID_COLUMNS, month_columns
 from panelmart.operators.benchmark import tag_cohorts
-from panelmart.operators.medians import exact_lower_median
+from panelmart.operators.medians import exact_lower_median, stash
 from panelmart.operators.reshape import CELLS, pack_periods
 from panelmart.operators.staging import apply_floor, flag_geography
 from panelmart.sources.tables import complete_parts, join
@@ -88,17 +88,18 @@ def headline_vintages(runs: DataFrame, wide: DataFrame, cfg: PanelConfig = DEFAU
     ``runs`` are the history's ``value_runs``; ``wide`` says where each region lies.
     ``revision`` compares with the latest release's median, which is NULL where it has none.
     """
-    places = wide.select(F.col("region_id").cast("long").alias("region_id"), "state", "metro").dropDuplicates(["region_id"])
+    places = wide.select(F.col("region_id").cast("long").alias("region_id"), "state", "metro", F.lit(True).alias("placed")).dropDuplicates(["region_id"])
     # The runs lie by region already; a hash join neither moves nor sorts them.
-    cells = apply_floor(runs, cfg.floor).join(places.hint("shuffle_hash"), "region_id")
-    flagged = flag_geography(cells, cfg.focus_state, cfg.focus_prefix)
-    shown = tag_cohorts(flagged, "first_release", "last_release").select(
+    flagged = flag_geography(runs.join(places.hint("shuffle_hash"), "region_id", "left"), cfg.focus_state, cfg.focus_prefix)
+    # Stored once per run of releases, not once per release.
+    cells = stash(flagged.select("month", "value", "first_release", "last_release", "is_focus_state", "is_focus_metro", "placed"))
+    shown = tag_cohorts(apply_floor(cells.where("placed"), cfg.floor), "first_release", "last_release").select(
         F.explode(F.sequence("first_release", "last_release")).alias("release"), "month", "cohort", "value"
     )
     keys = ["month", "cohort"]
-    medians = exact_lower_median(shown, ["release", *keys], "value", "median_value", few_groups=True).drop("n")
-    latest = runs.agg(F.max("last_release").alias("latest"))
-    current = medians.join(F.broadcast(latest), F.col("release") == F.col("latest")).select(*keys, F.col("median_value").alias("current_median"))
-    return medians.join(current, keys, "left").select(
+    medians = exact_lower_median(shown, ["release", *keys], "value", "median_value", few_groups=True, is_stored=True)
+    latest = cells.agg(F.max("last_release").alias("latest"))
+    current = F.max(F.when(F.col("release") == F.col("latest"), F.col("median_value"))).over(Window.partitionBy(*keys))
+    return medians.join(F.broadcast(latest)).withColumn("current_median", current).select(
         "release", *keys, "median_value", "current_median", (safe_ratio("current_median", "median_value") - 1.0).alias("revision")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import diff_rows
 from fixtures import CFG, d, zip_wide
+from panelmart.operators import medians
 from panelmart.operators.growth import growth_mart
 from panelmart.operators.reshape import unpivot_periods, zip_panel
 from panelmart.operators.staging import stage
@@ -72,6 +73,18 @@ def test_a_new_release_leaves_older_headlines_alone(spark, tmp_path):
     assert shown[-1][2, d("2020-01-31"), "focus_median"] == 2e5
 
 
+def test_headlines_store_a_value_once_for_all_releases_that_held_it(spark, tmp_path, monkeypatch):
+    wide, root, written = zip_wide(spark), str(tmp_path / "history"), []
+    for number in (1, 2, 3):
+        history.add_release(wide, root, number)
+    stash = medians.stash
+    for module in (history, medians):
+        monkeypatch.setattr(module, "stash", lambda df: written.append(stash(df)) or written[-1])
+    runs = history.value_runs(spark, root)
+    assert {r.release for r in history.headline_vintages(runs, wide, CFG).collect()} == {1, 2, 3}
+    assert sum(df.count() for df in written) == runs.count()
+
+
 def test_growth_mart_follows_revisions_moves_and_withdrawals(spark, tmp_path):
     root = str(tmp_path / "mart")
     wide = zip_wide(spark)
