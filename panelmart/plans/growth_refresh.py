@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from panelmart.config import DEFAULT_CONFIG, PanelConfig
 from panelmart.functions.columns import pad_zip
+from panelmart.functions.periods import ID_COLUMNS, month_columns
 from panelmart.operators.growth import GROWTH_MART_COLUMNS, growth_mart
-from panelmart.operators.reshape import zip_panel
+from panelmart.operators.reshape import pack_periods, unpack_periods
 from panelmart.operators.revisions import changed_zips, zip_digests
 from panelmart.operators.staging import stage
 from panelmart.sources.tables import complete_parts, join, materialize
@@ -61,6 +62,23 @@ def _rows(spark: SparkSession, root: str, digests: DataFrame) -> DataFrame:
     return rows.select(*GROWTH_MART_COLUMNS)
 
 
+def changed_growth(wide: DataFrame, changed: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, task_rows: int = 500_000) -> DataFrame:
+    """Growth mart rows of the zips in ``changed`` (``zip_code, state``), each state's in few tasks.
+
+    A region moves as one wide row, many times smaller than its mart rows, and is unpivoted where
+    it will be written. A zip found in several states is placed by the first of them, since its
+    windows need all its rows. A task gets about ``task_rows`` rows.
+    """
+    months = month_columns(wide.columns, ID_COLUMNS, "zip table")
+    regions = pack_periods(wide, ["region_id", "region_name", "state", "metro", "county_name"], months)
+    regions = regions.withColumn("zip_code", pad_zip("region_name")).withColumnRenamed("county_name", "county")
+    homes = changed.groupBy("zip_code").agg(F.min(_area()).alias("home"))
+    tasks = 1 + changed.count() * len(months) // task_rows
+    placed = regions.join(homes, "zip_code").dropDuplicates().repartitionByRange(tasks, "home", "zip_code")
+    panel = unpack_periods(placed, ["zip_code", "state", "metro", "county", "home"], months)
+    return growth_mart(stage(panel, cfg, keep=["home"]), cfg, key=["home", "zip_code"])
+
+
 def refresh_growth(wide: DataFrame, root: str, cfg: PanelConfig = DEFAULT_CONFIG) -> DataFrame:
     """Bring the mart under ``root`` to the release ``wide``; returns it with ``is_refreshed``.
 
@@ -79,16 +97,14 @@ def refresh_growth(wide: DataFrame, root: str, cfg: PanelConfig = DEFAULT_CONFIG
     # A zip that moved to another state takes both along.
     touched = changed.select("state").distinct()
 
-    some = wide.withColumn("_zip", pad_zip("region_name")).join(zips.withColumnRenamed("zip_code", "_zip"), "_zip", "left_semi").drop("_zip")
-    rows = growth_mart(stage(zip_panel(some), cfg), cfg)
+    rows = changed_growth(wide, changed, cfg).withColumn("area", _area())
     if before is not None:
         same_state = lambda r, t: r["state"].eqNullSafe(t["state"])
         kept = _rows(spark, root, before)
         kept = kept.join(touched, same_state(kept, touched), "left_semi").join(zips, "zip_code", "left_anti")
-        rows = rows.union(kept.select(*GROWTH_MART_COLUMNS))
-    # Few files per state, yet a state with much of the data is split over many tasks.
-    placed = rows.withColumn("area", _area()).hint("rebalance", "area")
-    placed.write.mode("overwrite").partitionBy("area").parquet(join(root, "rows", f"batch={number}"))
+        # Few files per state, yet a state with much of the data is split over many tasks.
+        rows = rows.union(kept.select(*GROWTH_MART_COLUMNS, _area().alias("area")).hint("rebalance", "area"))
+    rows.write.mode("overwrite").partitionBy("area").parquet(join(root, "rows", f"batch={number}"))
 
     batch = F.lit(number)
     if before is not None:
@@ -100,5 +116,7 @@ def refresh_growth(wide: DataFrame, root: str, cfg: PanelConfig = DEFAULT_CONFIG
         batch = F.when(F.col("_again"), number).otherwise(F.col("_batch"))
     digests = materialize(now.select("zip_code", "state", "digest", batch.cast("int").alias("batch")), join(root, "digests", f"batch={number}"))
     redone = zips.withColumn("is_refreshed", F.lit(True))
-    mart = _rows(spark, root, digests).join(redone, "zip_code", "left")
-    return mart.select(*GROWTH_MART_COLUMNS, F.coalesce("is_refreshed", F.lit(False)).alias("is_refreshed"))
+    # Only what this refresh wrote can hold such zips, so the rest of the mart stays out of the join.
+    written = _rows(spark, root, digests.where(F.col("batch") == number)).join(redone, "zip_code", "left")
+    written = written.select(*GROWTH_MART_COLUMNS, F.coalesce("is_refreshed", F.lit(False)).alias("is_refreshed"))
+    return written.union(_rows(spark, root, digests.where(F.col("batch") != number)).withColumn("is_refreshed", F.lit(False)))

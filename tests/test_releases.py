@@ -14,7 +14,7 @@ from panelmart.operators.growth import growth_mart
 from panelmart.operators.reshape import unpivot_periods, zip_panel
 from panelmart.operators.staging import stage
 from panelmart.plans import history
-from panelmart.plans.growth_refresh import refresh_growth, stored_growth
+from panelmart.plans.growth_refresh import changed_growth, refresh_growth, stored_growth
 
 
 def _releases(spark):
@@ -102,3 +102,16 @@ def test_growth_mart_follows_revisions_moves_and_withdrawals(spark, tmp_path):
         expected = growth_mart(stage(zip_panel(release), CFG), CFG).collect()
         assert not diff_rows([tuple(r) for r in stored_growth(spark, root).collect()], [tuple(r) for r in expected])
         assert got.count() == len(expected)
+
+
+def test_a_changed_zip_is_moved_as_one_row_and_a_state_lies_in_few_tasks(spark):
+    """Also a zip with regions in two states, whose windows need all its rows."""
+    wide = zip_wide(spark)
+    wide = wide.union(wide).union(wide.where("region_id = 1").withColumns({"region_id": F.lit(99), "state": F.lit("ZZ")}))
+    changed = zip_panel(wide).select("zip_code", "state").distinct()
+    got = changed_growth(wide, changed, CFG, task_rows=4)
+    after_unpivot = got._jdf.queryExecution().executedPlan().toString().partition("Generate")[0]
+    assert "Window" in after_unpivot and "Exchange" not in after_unpivot
+    assert not diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in growth_mart(stage(zip_panel(wide), CFG), CFG).collect()])
+    held = got.select("state", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len({r.task for r in held}) > 1 and len(held) < len({r.task for r in held}) + len({r.state for r in held})
