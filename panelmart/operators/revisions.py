@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmart.functions.columns import pad_zip, safe_ratio
@@ -62,10 +62,15 @@ def zip_digests(wide: DataFrame) -> DataFrame:
 
 
 def changed_zips(new: DataFrame, old: DataFrame) -> DataFrame:
-    """``zip_code, state`` of every zip whose digest differs, or that only one of the releases has."""
+    """``zip_code, state`` of every zip whose digest differs, or that only one of the releases has.
+
+    A zip found in several states is named with all of them: its rows form one series, so a change
+    in one state moves figures in the others.
+    """
+    differs = F.max(F.expr("sides < 2 or digests > 1")).over(Window.partitionBy("zip_code"))
     return (
         new.withColumn("side", F.lit(1)).union(old.withColumn("side", F.lit(2)))
         .groupBy("zip_code", "state")
         .agg(F.count("*").alias("sides"), F.count_distinct("digest").alias("digests"))
-        .where("sides < 2 or digests > 1").select("zip_code", "state")
+        .withColumn("differs", differs).where("differs").select("zip_code", "state")
     )

@@ -115,3 +115,15 @@ def test_a_changed_zip_is_moved_as_one_row_and_a_state_lies_in_few_tasks(spark):
     assert not diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in growth_mart(stage(zip_panel(wide), CFG), CFG).collect()])
     held = got.select("state", F.spark_partition_id().alias("task")).distinct().collect()
     assert len({r.task for r in held}) > 1 and len(held) < len({r.task for r in held}) + len({r.state for r in held})
+
+
+def test_a_revision_reaches_the_zips_rows_in_another_state(spark, tmp_path):
+    root, wide = str(tmp_path / "mart"), zip_wide(spark)
+    later = {name: F.lit(None).cast("double") for name in wide.columns if name.startswith("m_")} | {"m_2020_05_31": F.lit(3e5)}
+    wide = wide.union(wide.where("region_id = 1").limit(1).withColumns({"region_id": F.lit(99), "state": F.lit("ZZ"), **later}))
+    refresh_growth(wide, root, CFG)
+    revised = wide.withColumn("m_2020_01_31", F.when(F.col("region_id") == 1, 5e5).otherwise(F.col("m_2020_01_31")))
+    got = refresh_growth(revised, root, CFG)
+    assert {(r.zip_code, r.state) for r in got.where("is_refreshed").collect()} == {("30001", "AA"), ("30001", "ZZ")}
+    expected = growth_mart(stage(zip_panel(revised), CFG), CFG).collect()
+    assert not diff_rows([tuple(r) for r in stored_growth(spark, root).collect()], [tuple(r) for r in expected])
