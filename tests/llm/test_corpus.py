@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelmart.llm import jobs
+from panelmart.llm import near_duplicates as near_duplicates_module
 from panelmart.llm.near_duplicates import keep_one_of_each, near_duplicates
 from panelmart.llm.neighbours import nearest
 from panelmart.llm.order_minhash import compare_texts, fingerprint, likeness
@@ -110,6 +111,19 @@ def test_no_link_is_lost_where_buckets_are_too_large_to_compare(spark, bucket_si
     assert got == {(i, 0, min(i, 3) + min(119 - i, 3)) for i in range(120)}
 
 
+def test_a_large_group_is_linked_once_and_not_dealt_by_every_run(spark, monkeypatch):
+    # Made-up words: 400 edited copies of one text among 400 others.
+    base = [f"w{k}" for k in range(300)]
+    texts = [" ".join(base[:k % 290] + [f"x{k}"] + base[k % 290 + 1 :]) for k in range(400)]
+    texts += [" ".join(f"v{k}_{j}" for j in range(30)) for k in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    met = []
+    monkeypatch.setattr(near_duplicates_module, "_met", lambda *args, made=near_duplicates_module._met: met.append(made(*args)) or met[0])
+    got = {tuple(r) for r in near_duplicates(docs, bucket_size=100).collect()}
+    assert got == {(k, 0, 399) if k < 400 else (k, k, 0) for k in range(800)}
+    assert met[0].where("is_settled").count() == met[0].where("size(hubs) = 1").count() == 400
+
+
 def test_one_row_of_each_class_stays_whatever_its_id(spark):
     # Made-up texts; ids repeat, are missing, or stand for two texts.
     a, b, c, d = (" ".join(f"{name}{k}" for k in range(100)) for name in "abcd")
