@@ -33,13 +33,14 @@ def tag_cohorts(staged: DataFrame, *keep: str) -> DataFrame:
     return staged.select("month", "value", *keep, F.explode(tags).alias("cohort"))
 
 
-def cohort_medians(staged: DataFrame, method: str = "approx", accuracy: int = 10000) -> DataFrame:
+def cohort_medians(staged: DataFrame, method: str = "approx", accuracy: int = 10000, is_stored: bool = False) -> DataFrame:
     """Per month, the medians of the focus metro, the focus state and all zips.
 
     A NULL flag means "not in the cohort"; zips without a metro still count for state and
     nation. ``approx`` computes all three sketches in one aggregation pass; ``exact`` (or
     ``discrete``) tags each row with its cohorts and selects exact lower medians per (month,
     cohort); ``interpolated`` averages the two middle values of an even-sized cohort.
+    ``is_stored`` says that ``staged`` is cheap to read again, so that exact medians need no copy.
     """
     if method == "approx":
         v = F.col("value")
@@ -53,7 +54,7 @@ def cohort_medians(staged: DataFrame, method: str = "approx", accuracy: int = 10
     tagged = tag_cohorts(staged)
     # Groups are months times three cohorts: a bound that does not grow with the data.
     pick = exact_interpolated_median if method == "interpolated" else exact_lower_median
-    med = pick(tagged, ["month", "cohort"], "value", "median", few_groups=True)
+    med = pick(tagged, ["month", "cohort"], "value", "median", few_groups=True, is_stored=is_stored)
     return med.groupBy("month").agg(
         *[F.max(F.when(F.col("cohort") == F.lit(c), F.col("median"))).alias(c) for c in COHORTS]
     )
@@ -73,13 +74,19 @@ def attach_focus_rank(medians: DataFrame, ranked: DataFrame, prefix: str) -> Dat
 
 
 def benchmark_mart(
-    staged: DataFrame, cfg: PanelConfig = DEFAULT_CONFIG, method: str = "approx", sizes: DataFrame | None = None
+    staged: DataFrame,
+    cfg: PanelConfig = DEFAULT_CONFIG,
+    method: str = "approx",
+    sizes: DataFrame | None = None,
+    medians: DataFrame | None = None,
 ) -> DataFrame:
     """One row per month: three cohort medians and the focus metro's growth and peer rank.
 
     ``sizes`` is the zip count per metro, if it is known already; otherwise ``staged`` is counted.
+    ``medians`` are the cohorts' medians, if they were made already.
     """
-    medians = cohort_medians(staged, method, cfg.median_accuracy)
+    if medians is None:
+        medians = cohort_medians(staged, method, cfg.median_accuracy)
     top = top_groups(sizes if sizes is not None else group_sizes(staged), cfg.top_n)
     ranked = metro_growth_rank(metro_monthly_medians(staged, top, method, cfg.median_accuracy), cfg.lag)
     return attach_focus_rank(medians, ranked, cfg.focus_prefix)

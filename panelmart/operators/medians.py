@@ -198,11 +198,11 @@ def exact_lower_median(
 
 
 def exact_interpolated_median(
-    df: DataFrame, keys: Sequence[str], value: str = "value", name: str = "median", few_groups: bool = False
+    df: DataFrame, keys: Sequence[str], value: str = "value", name: str = "median", few_groups: bool = False, is_stored: bool = False
 ) -> DataFrame:
     """``keys..., n, <name>``: the middle value, or the mean of the two middle values for even n."""
     stats = order_statistics(
-        df, keys, value, {"_lo_mid": lower_rank, "_hi_mid": upper_rank}, few_groups=few_groups
+        df, keys, value, {"_lo_mid": lower_rank, "_hi_mid": upper_rank}, few_groups=few_groups, is_stored=is_stored
     )
     return stats.select(
         *keys, "n", ((F.col("_lo_mid") + F.col("_hi_mid")) / F.lit(2.0)).alias(name)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmart.config import DEFAULT_CONFIG, PanelConfig
+from panelmart.functions.periods import ID_COLUMNS, month_columns
 from panelmart.operators import benchmark as bm
 from panelmart.operators import growth as gr
 from panelmart.operators import insights as ins
@@ -64,27 +65,49 @@ class BuiltMarts:
         ]
 
 
+def store_panel_and_growth(
+    spark: SparkSession, source_dir: str, root: str, cfg: PanelConfig = DEFAULT_CONFIG, task_rows: int = 500_000
+) -> tuple[DataFrame, DataFrame]:
+    """Write the long zip panel and the growth mart; return the stored frames.
+
+    Both come from the same regions, which are shuffled once, while they are still one row each,
+    and kept until both are written. A task writes about ``task_rows`` rows or more.
+    """
+    wide = zip_wide(spark, source_dir)
+    months = month_columns(wide.columns, ID_COLUMNS, "zip table")
+    regions = rs.zip_regions(wide).persist()
+    try:
+        tasks = max(spark.sparkContext.defaultParallelism, regions.count() * len(months) // task_rows)
+        panel = rs.unpack_periods(regions, ["zip_code", "state", "metro", "county"], months)
+        growth = gr.growth_mart(stage(panel, cfg), cfg)
+        stored = materialize(panel.coalesce(tasks), join(root, "panels", "zip_panel"))
+        return stored, materialize(growth.coalesce(tasks), join(root, "marts", "zip_growth"))
+    finally:
+        regions.unpersist()
+
+
 def build_marts_and_extracts(
     spark: SparkSession,
     source_dir: str,
     root: str,
     cfg: PanelConfig = DEFAULT_CONFIG,
-    staged: DataFrame | None = None,
     metro_long: DataFrame | None = None,
 ) -> BuiltMarts:
-    """Write the growth, benchmark and spread marts, then their three CSV extracts.
+    """Write the zip panel, the growth, benchmark and spread marts, then their three CSV extracts.
 
-    Without a staged panel given, the long zip panel is stored first, so the raw zip file is
-    parsed once and both zip marts scan the stored panel. The metro series feed one small mart,
-    so without a metro table they are read from the raw files directly.
+    The metro series feed one small mart, so without a metro table they are read from the raw
+    files directly.
     """
-    if staged is None:
-        panel = materialize(rs.zip_panel(zip_wide(spark, source_dir)), join(root, "panels", "zip_panel"))
-        staged = stage(panel, cfg)
+    panel, growth = store_panel_and_growth(spark, source_dir, root, cfg)
+    staged = stage(panel, cfg)
     if metro_long is None:
         metro_long = metro_long_of(spark, source_dir)
-    growth = materialize(gr.growth_mart(staged, cfg), join(root, "marts", "zip_growth"))
-    benchmark = materialize(bm.benchmark_mart(staged, cfg, sizes=zip_counts_of(spark, source_dir, cfg)), join(root, "marts", "benchmark"))
+    # The stored panel is cheap to read again, so the cohorts are counted exactly: counts are far
+    # fewer than the values that sketches of this many months carry.
+    medians = bm.cohort_medians(staged, "exact", is_stored=True)
+    benchmark = materialize(
+        bm.benchmark_mart(staged, cfg, sizes=zip_counts_of(spark, source_dir, cfg), medians=medians), join(root, "marts", "benchmark")
+    )
     spread = materialize(
         sp.spread_mart(metro_long, [cfg.focus_metro_name, cfg.national_name]), join(root, "marts", "spread")
     )
@@ -142,16 +165,15 @@ def validate(
     return report
 
 
-def ingest_panels(spark: SparkSession, source_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
-    """Write the long zip panel and one long table per metro measure; return the stored frames."""
-    panel = materialize(rs.zip_panel(zip_wide(spark, source_dir)), join(root, "panels", "zip_panel"))
+def ingest_metro_panels(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Write one long table per metro measure; return them as one stored frame."""
     wides = {
         rs.METRO_MEASURES[0]: read_table(spark, source_dir, SALE_TABLE),
         rs.METRO_MEASURES[1]: read_table(spark, source_dir, LIST_TABLE),
         rs.METRO_MEASURES[2]: read_table(spark, source_dir, CUTS_TABLE),
     }
     metro = [materialize(rs.metro_panel(w, m), join(root, "panels", m)) for m, w in wides.items()]
-    return panel, reduce(DataFrame.unionByName, metro)
+    return reduce(DataFrame.unionByName, metro)
 
 
 def run(
@@ -162,9 +184,8 @@ def run(
     fail_on_error: bool = True,
 ) -> DataFrame:
     """Every stage in order: panels, staging, marts, extracts, validation."""
-    panel, metro_long = ingest_panels(spark, source_dir, root)
-    staged = stage(panel, cfg)
-    built = build_marts_and_extracts(spark, source_dir, root, cfg, staged=staged, metro_long=metro_long)
+    metro_long = ingest_metro_panels(spark, source_dir, root)
+    built = build_marts_and_extracts(spark, source_dir, root, cfg, metro_long=metro_long)
     return validate(spark, source_dir, root, built, cfg, fail_on_error)
 
 

@@ -55,6 +55,25 @@ def test_unpivot_drops_empty_cells_and_copies(panel):
     assert panel.count() == 14
 
 
+def test_placed_regions_give_the_growth_mart_without_another_shuffle(spark):
+    wide = zip_wide(spark)
+    months = month_columns(wide.columns)
+    # Copies, and a postal code that two regions share, each with months of its own.
+    early, late = months[0][0], months[-1][0]
+    other = wide.limit(1).select(
+        *[F.lit(99).cast(t).alias(c) if c == "region_id" else F.lit("77777").cast(t).alias(c) if c == "region_name"
+          else F.lit(50000.0).alias(c) if c == early else F.lit(None).cast(t).alias(c) if c in dict(months) else F.col(c) for c, t in wide.dtypes]
+    )
+    second = other.withColumns({"region_id": F.lit(98).cast(dict(wide.dtypes)["region_id"]), early: F.lit(None).cast("double"), late: F.lit(60000.0)})
+    wide = wide.union(wide).union(other).union(second)
+    panel = rs.unpack_periods(rs.zip_regions(wide), ["zip_code", "state", "metro", "county"], months)
+    expected = rs.zip_panel(wide)
+    assert sorted(map(str, panel.collect())) == sorted(map(str, expected.collect()))
+    growth = gr.growth_mart(stage(panel, CFG), CFG)
+    assert sorted(map(str, growth.collect())) == sorted(map(str, gr.growth_mart(stage(expected, CFG), CFG).collect()))
+    assert growth._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 1
+
+
 def test_zip_padding_keeps_long_codes(spark):
     from panelmart.functions.columns import pad_zip
 
