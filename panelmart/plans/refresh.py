@@ -136,15 +136,20 @@ def validate(
     exact = qa.exact_spot_medians(zip_wide(spark, source_dir), cfg.spot_months, cfg.floor)
     medians = qa.report_rows_from_medians(qa.reconcile_medians(exact, built.benchmark, cfg.tolerance))
 
+    # Placed and sorted once, for the swings' windows and for both files' order.
     extract = ex.read_extract(spark, built.growth_extract, ex.GROWTH_EXTRACT_SCHEMA)
-    swings = qa.find_swings(extract, cfg.swing_limit)
-    swings_path = join(root, "extracts", "outliers")
-    ex.export_csv(swings, swings_path, ["zip_code", "month"])
+    files = max(1, len(extract.inputFiles()))
+    extract = extract.repartitionByRange(files, "zip_code").sortWithinPartitions("zip_code", "month").persist()
+    try:
+        swings = qa.find_swings(extract, cfg.swing_limit)
+        swings_path = join(root, "extracts", "outliers")
+        ex.export_csv(swings, swings_path, ["zip_code", "month"])
+        enriched = ins.enrich_counties(extract, read_table(spark, source_dir, COUNTY_TABLE))
+        enriched_path = join(root, "extracts", "enriched")
+        ex.export_csv(enriched, enriched_path, ["zip_code", "month"])
+    finally:
+        extract.unpersist()
     swings_back = ex.read_extract(spark, swings_path, swings.schema)
-
-    enriched = ins.enrich_counties(extract, read_table(spark, source_dir, COUNTY_TABLE))
-    enriched_path = join(root, "extracts", "enriched")
-    ex.export_csv(enriched, enriched_path, ["zip_code", "month"])
     enriched_back = ex.read_extract(spark, enriched_path, enriched.schema)
 
     report = qa.quality_report(

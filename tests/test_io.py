@@ -7,6 +7,7 @@ import glob
 import os
 import tempfile
 
+import pyarrow.csv as pa_csv
 import pyarrow.parquet as pq
 import pytest
 
@@ -80,6 +81,28 @@ def test_full_refresh_writes_every_output_and_reruns_cleanly(spark, sf01, scratc
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first))
 
 
+def test_validation_shuffles_the_extract_once_and_keeps_files_in_order(spark, sf001, scratch):
+    out = os.path.join(scratch, "ordered")
+    built = refresh.build_marts_and_extracts(spark, sf001, out)
+    sorts = []
+    export = ex.export_csv
+
+    def watched(df, path, order_by=()):
+        plan = df.orderBy(*order_by)._jdf.queryExecution().executedPlan().toString()
+        sorts.append(plan.partition("InMemoryRelation")[0].count("Exchange rangepartitioning(zip_code"))
+        return export(df, path, order_by)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ex, "export_csv", watched)
+        refresh.validate(spark, sf001, out, built, fail_on_error=False)
+    assert len(sorts) == 2 and sorts[1] == 0
+    keys = []
+    for part in sorted(glob.glob(os.path.join(out, "extracts", "enriched", "part-*.csv"))):
+        rows = pa_csv.read_csv(part, convert_options=pa_csv.ConvertOptions(column_types={"zip_code": "string", "month": "string"}))
+        keys += zip(rows["zip_code"].to_pylist(), rows["month"].to_pylist())
+    assert keys and keys == sorted(keys) and len(keys) == built.count_pairs()[0][1].count()
+
+
 def test_corrupted_extract_fails_the_row_count(spark, sf001, scratch):
     out = os.path.join(scratch, "corrupt")
     built = refresh.build_marts_and_extracts(spark, sf001, out)
