@@ -74,6 +74,13 @@ def test_placed_regions_give_the_growth_mart_without_another_shuffle(spark):
     assert growth._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 1
 
 
+def test_growth_of_regions_that_share_a_zip_does_not_depend_on_row_order(spark):
+    rows = [("1", s, None, "c", d(f"2020-0{m}-28"), 20000.0 * m + n, None, None) for m in (1, 2, 3) for n, s in enumerate("ABC")]
+    staged = "zip_code string, state string, metro string, county string, month date, value double, is_focus_state boolean, is_focus_metro boolean"
+    one, other = (gr.growth_mart(spark.createDataFrame(r, staged).coalesce(1), CFG).collect() for r in (rows, rows[::-1]))
+    assert sorted(map(str, one)) == sorted(map(str, other))
+
+
 def test_zip_padding_keeps_long_codes(spark):
     from panelmart.functions.columns import pad_zip
 
